@@ -53,8 +53,8 @@ def _text(c: str) -> Column:
     return missing_to_null(F.col(c))
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Clean customer table, one row per customer_id."""
+def parsed_customers(raw: DataFrame) -> DataFrame:
+    """De-duplicated customers with normalised text; `_age` and `_signup` before imputation."""
     df = keep_first(raw.withColumn("customer_id", trim_all(F.col("customer_id"))), "customer_id")
     gender = title_form(_text("gender"))
     gender_map = F.create_map(*[F.lit(x) for kv in GENDERS.items() for x in kv])
@@ -71,6 +71,12 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         *[F.coalesce(title_form(_text(c)), F.lit("Unknown")).alias(c) for c in ("city", "state", "country")],
         parse_date(_text("signup_date")).alias("_signup"),
     )
+    return df
+
+
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Clean customer table, one row per customer_id."""
+    df = parsed_customers(raw)
     medians = _median(df, "_age", "_age_median").crossJoin(_date_median(df, "_signup", "_signup_median"))
     return _with_constant(df, medians).select(
         "customer_id", "customer_name", "gender",
@@ -80,8 +86,8 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """Clean product table with imputed prices and cost capped at the selling price."""
+def parsed_products(raw: DataFrame) -> DataFrame:
+    """De-duplicated products with trimmed text; `_cost` and `_sell` before imputation."""
     df = keep_first(raw.withColumn("product_id", trim_all(F.col("product_id"))), "product_id")
     fills = {"product_name": "Unknown Product", "category": "Uncategorized",
              "sub_category": "Uncategorized", "brand": "Private Label"}
@@ -91,6 +97,17 @@ def clean_products(raw: DataFrame) -> DataFrame:
         parse_decimal(_text("cost_price")).cast("double").alias("_cost"),
         parse_decimal(_text("selling_price")).cast("double").alias("_sell"),
     )
+    return df
+
+
+_PRODUCT_FILLS = {"product_name": "Unknown Product", "category": "Uncategorized",
+                  "sub_category": "Uncategorized", "brand": "Private Label"}
+
+
+def clean_products(raw: DataFrame) -> DataFrame:
+    """Clean product table with imputed prices and cost capped at the selling price."""
+    df = parsed_products(raw)
+    fills = _PRODUCT_FILLS
     medians = _median(df, "_cost", "_cost_median").crossJoin(_median(df, "_sell", "_sell_median"))
 
     def filled(c: str) -> Column:
@@ -106,9 +123,8 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedup_orders(raw: DataFrame) -> DataFrame:
-    """De-duplicated orders with normalised codes and imputed dates, before any
-    reference filter and without totals."""
+def parsed_orders(raw: DataFrame) -> DataFrame:
+    """De-duplicated orders with normalised codes; `_order_date` and `_ship` before imputation."""
     df = keep_first(raw.withColumn("order_id", trim_all(F.col("order_id"))), "order_id")
     payment = title_form(_text("payment_method"))
     status = title_form(_text("order_status"))
@@ -120,6 +136,13 @@ def dedup_orders(raw: DataFrame) -> DataFrame:
         F.when(payment == "Pay Pal", F.lit("PayPal")).otherwise(payment).alias("payment_method"),
         F.when(status.isin(*ORDER_STATUSES), status).otherwise(F.lit("Completed")).alias("order_status"),
     )
+    return df
+
+
+def dedup_orders(raw: DataFrame) -> DataFrame:
+    """De-duplicated orders with normalised codes and imputed dates, before any
+    reference filter and without totals."""
+    df = parsed_orders(raw)
     df = _with_constant(df, _date_median(df, "_order_date", "_order_median"))
     order_date = F.coalesce(F.col("_order_date"), F.col("_order_median"))
     return df.select(
