@@ -78,3 +78,38 @@ def cohort_retention_by_segment(orders: DataFrame, segments: DataFrame, valid_st
         "customer_segment", "cohort_month", "cohort_index", F.col("customers").cast("bigint"),
         F.col("cohort_size").cast("bigint"),
         round2(ratio(F.col("customers"), F.col("cohort_size"), 100.0)).alias("retention_pct"))
+
+
+# Reference SQL (DuckDB dialect) over the raw extract views --------------------------------
+def _cohort_sql(body: str) -> str:
+    from basketry.operators.customers import _customer_sql
+    return _customer_sql(f"""
+, cm AS (SELECT DISTINCT customer_id, order_month FROM valid),
+firsts AS (SELECT customer_id, min(order_month) AS cohort_month FROM cm GROUP BY 1),
+act AS (SELECT cm.customer_id, f.cohort_month, CAST((year(order_month) - year(cohort_month)) * 12
+  + month(order_month) - month(cohort_month) AS INTEGER) AS cohort_index FROM cm JOIN firsts f USING (customer_id)),
+counts AS (SELECT cohort_month, cohort_index, count(*) AS customers FROM act GROUP BY 1, 2),
+sizes AS (SELECT cohort_month, customers AS cohort_size FROM counts WHERE cohort_index = 0),
+grid AS (SELECT s.cohort_month, s.cohort_size, CAST(i AS INTEGER) AS cohort_index FROM sizes s,
+  range(0, (SELECT max(cohort_index) FROM counts) + 1) t(i)),
+long AS (SELECT g.cohort_month, g.cohort_index, coalesce(c.customers, 0) AS customers, g.cohort_size,
+  round(CAST(CAST(coalesce(c.customers, 0) AS DOUBLE) / g.cohort_size * 100.0 AS DECIMAL(38,8)), 2)::DOUBLE
+    AS retention_pct
+  FROM grid g LEFT JOIN counts c ON g.cohort_month = c.cohort_month AND g.cohort_index = c.cohort_index)
+{body}""")
+
+
+COHORT_COUNTS_SQL = _cohort_sql("SELECT * FROM counts")
+COHORT_RETENTION_LONG_SQL = _cohort_sql("SELECT * FROM long")
+MONTH_ONE_RETENTION_SQL = _cohort_sql("""
+, c AS (SELECT DISTINCT cohort_month FROM long)
+SELECT round(CAST(coalesce(avg(coalesce(l.retention_pct, 0)), 0) AS DECIMAL(38,8)), 2)::DOUBLE
+  AS month_one_retention_pct, count(*) AS cohorts
+FROM c LEFT JOIN (SELECT * FROM long WHERE cohort_index = 1) l ON c.cohort_month = l.cohort_month""")
+COHORT_RETENTION_BY_SEGMENT_SQL = _cohort_sql("""
+, sc AS (SELECT s.customer_segment, a.cohort_month, a.cohort_index, count(*) AS customers
+  FROM act a JOIN seg s ON a.customer_id = s.customer_id GROUP BY 1, 2, 3),
+ss AS (SELECT customer_segment, cohort_month, customers AS cohort_size FROM sc WHERE cohort_index = 0)
+SELECT sc.customer_segment, sc.cohort_month, sc.cohort_index, sc.customers, ss.cohort_size,
+  round(CAST(CAST(sc.customers AS DOUBLE) / ss.cohort_size * 100.0 AS DECIMAL(38,8)), 2)::DOUBLE AS retention_pct
+FROM sc JOIN ss ON sc.customer_segment = ss.customer_segment AND sc.cohort_month = ss.cohort_month""")

@@ -233,3 +233,116 @@ def customer_revenue_rank(customers: DataFrame, orders: DataFrame, valid_statuse
     ranked = with_dense_rank_desc(everyone, "rev", "customer_revenue_rank")
     return ranked.select("customer_id", F.col("rev").cast("double").alias("revenue"),
                          F.col("customer_revenue_rank").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the raw extract views --------------------------------
+def _customer_sql(body: str) -> str:
+    from basketry.operators.kpi import _VALID
+    from basketry.operators.cleaning import CLEAN_TABLES_SQL
+    hist = """hist AS (SELECT customer_id, count(*) AS frequency, sum(CAST(total_amount AS DECIMAL(18,2))) AS rev,
+  min(order_date) AS first_d, max(order_date) AS last_d,
+  CAST(date_diff('day', max(order_date), DATE '2026-01-01') AS INTEGER) AS recency FROM valid GROUP BY customer_id),
+scored AS (SELECT h.*, count(*) OVER () AS n,
+  row_number() OVER (ORDER BY recency, customer_id) AS pr, row_number() OVER (ORDER BY frequency, customer_id) AS pf,
+  row_number() OVER (ORDER BY rev, customer_id) AS pm FROM hist h),
+scores AS (SELECT *,
+  CASE WHEN n = 1 THEN 3 ELSE 6 - greatest(1, ceil(5 * (pr - 1) / (n - 1))) END::INTEGER AS r,
+  CASE WHEN n = 1 THEN 3 ELSE greatest(1, ceil(5 * (pf - 1) / (n - 1))) END::INTEGER AS f,
+  CASE WHEN n = 1 THEN 3 ELSE greatest(1, ceil(5 * (pm - 1) / (n - 1))) END::INTEGER AS m FROM scored),
+seg AS (SELECT s.*, c.customer_name, c.gender, c.age, c.city, c.state, c.country, c.signup_date,
+  CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions' WHEN f >= 4 AND m >= 3 THEN 'Loyal Customers'
+       WHEN r >= 4 AND f >= 2 THEN 'Potential Loyalists' WHEN r <= 2 AND f >= 3 THEN 'At Risk'
+       WHEN r = 1 AND f <= 2 THEN 'Lost Customers' WHEN r >= 4 AND f = 1 THEN 'New Customers'
+       ELSE 'Need Nurture' END AS customer_segment,
+  CASE WHEN recency > 365 THEN 'Lost' WHEN recency > 180 THEN 'At Risk' WHEN recency > 90 THEN 'Needs Attention'
+       ELSE 'Active' END AS churn_status,
+  round(CAST(least(greatest(CAST(recency AS DOUBLE) / 365.0 * 55.0 + (5 - f) * 6 + (5 - m) * 4, 0), 100)
+        AS DECIMAL(38,8)), 1)::DOUBLE AS churn_score,
+  CAST(round(rev, 2) AS DOUBLE) AS monetary
+  FROM scores s JOIN customers c ON s.customer_id = c.customer_id)"""
+    return f"WITH {CLEAN_TABLES_SQL}, {_VALID}, {hist} {body}"
+
+
+_CHURN = ("CASE WHEN recency > 365 THEN 'Lost' WHEN recency > 180 THEN 'At Risk' "
+          "WHEN recency > 90 THEN 'Needs Attention' ELSE 'Active' END")
+
+CUSTOMER_ORDER_SUMMARY_SQL = _customer_sql("""
+, per AS (SELECT customer_id, count(*) AS k,
+  sum(CASE WHEN order_status IN ('Completed', 'Shipped') THEN CAST(total_amount AS DECIMAL(18,2)) END) AS rev,
+  min(CASE WHEN order_status IN ('Completed', 'Shipped') THEN order_date END) AS fd,
+  max(CASE WHEN order_status IN ('Completed', 'Shipped') THEN order_date END) AS ld,
+  count(*) FILTER (WHERE order_status = 'Returned') AS ret, count(*) FILTER (WHERE order_status = 'Cancelled') AS can
+  FROM orders GROUP BY customer_id)
+SELECT c.customer_id, customer_name, gender, age, city, state, country, signup_date, coalesce(k, 0) AS order_count,
+  CAST(round(coalesce(rev, 0), 2) AS DOUBLE) AS valid_revenue, fd AS first_purchase_date, ld AS last_purchase_date,
+  coalesce(ret, 0) AS returned_orders, coalesce(can, 0) AS cancelled_orders
+FROM customers c LEFT JOIN per p ON c.customer_id = p.customer_id""")
+
+RFM_BASE_SQL = _customer_sql("""
+SELECT h.customer_id, c.customer_name, recency AS recency_days, frequency, CAST(round(rev, 2) AS DOUBLE) AS monetary
+FROM hist h JOIN customers c ON h.customer_id = c.customer_id""")
+
+RFM_SCORES_SQL = _customer_sql("""
+SELECT customer_id, recency, frequency, CAST(rev AS DOUBLE) AS monetary, r AS recency_score, f AS frequency_score,
+  m AS monetary_score, CAST(r AS VARCHAR) || CAST(f AS VARCHAR) || CAST(m AS VARCHAR) AS rfm_score FROM scores""")
+
+RFM_SEGMENTS_SQL = _customer_sql("""
+SELECT customer_id, first_d AS first_purchase_date, last_d AS last_purchase_date, recency, frequency, monetary,
+  r AS recency_score, f AS frequency_score, m AS monetary_score,
+  CAST(r AS VARCHAR) || CAST(f AS VARCHAR) || CAST(m AS VARCHAR) AS rfm_score, customer_segment, customer_name,
+  gender, age, city, state, country, signup_date, churn_status, churn_score FROM seg""")
+
+CHURN_SCORES_SQL = _customer_sql("""
+SELECT customer_id, customer_name, customer_segment, churn_status, recency, frequency, monetary, churn_score,
+  CAST(row_number() OVER (ORDER BY churn_score DESC, monetary DESC, customer_id) AS INTEGER) AS position
+FROM seg ORDER BY churn_score DESC, monetary DESC, customer_id LIMIT 20""")
+
+RFM_SEGMENT_SUMMARY_SQL = _customer_sql("""
+SELECT customer_segment, count(*) AS customers, CAST(round(sum(rev), 2) AS DOUBLE) AS revenue,
+  round(CAST(avg(recency) AS DECIMAL(38,8)), 2)::DOUBLE AS average_recency,
+  round(CAST(avg(frequency) AS DECIMAL(38,8)), 2)::DOUBLE AS average_frequency,
+  round(CAST(avg(CAST(rev AS DOUBLE)) AS DECIMAL(38,8)), 2)::DOUBLE AS average_monetary,
+  count(*) FILTER (WHERE churn_status IN ('At Risk', 'Lost')) AS at_risk_customers,
+  round(CAST(CAST(sum(rev) AS DOUBLE) / CAST((SELECT sum(rev) FROM hist) AS DOUBLE) * 100.0 AS DECIMAL(38,8)), 2)::DOUBLE
+    AS revenue_share_pct
+FROM seg GROUP BY customer_segment""")
+
+CHURN_DISTRIBUTION_SQL = _customer_sql("""
+SELECT customer_segment, churn_status, count(*) AS customers,
+  CAST(round(sum(CAST(monetary AS DECIMAL(18,2))), 2) AS DOUBLE) AS monetary FROM seg GROUP BY 1, 2""")
+
+CUSTOMER_LIFETIME_VALUE_SQL = _customer_sql("""
+, t AS (SELECT h.*, round(rev, 2) AS lr, c.customer_name, c.city, c.state, c.country
+  FROM hist h JOIN customers c ON h.customer_id = c.customer_id)
+SELECT customer_id, customer_name, city, state, country, frequency AS order_count, CAST(lr AS DOUBLE) AS lifetime_revenue,
+  first_d AS first_purchase_date, last_d AS last_purchase_date, recency AS days_since_last_purchase,
+  round(CAST(CAST(lr AS DOUBLE) / frequency AS DECIMAL(38,8)), 2)::DOUBLE AS customer_aov,
+  CASE WHEN frequency >= 5 AND recency <= 90 THEN 'Loyal Active' WHEN frequency >= 2 AND recency <= 180
+       THEN 'Repeat Active' WHEN frequency >= 2 AND recency > 180 THEN 'At Risk' ELSE 'One-Time' END
+    AS lifecycle_status,
+  CAST(rank() OVER (ORDER BY lr DESC) AS INTEGER) AS customer_revenue_rank
+FROM t ORDER BY lr DESC, customer_id LIMIT 1000""")
+
+_IDENT = f"""
+, ident AS (SELECT h.customer_id, c.customer_name, frequency AS valid_orders, CAST(round(rev, 2) AS DOUBLE) AS revenue,
+  last_d AS last_purchase_date, recency AS recency_days, {_CHURN} AS churn_status
+  FROM hist h JOIN customers c ON h.customer_id = c.customer_id WHERE frequency >= 2)"""
+
+CHURN_IDENTIFICATION_SQL = _customer_sql(_IDENT + " SELECT * FROM ident")
+
+CHURN_CANDIDATES_SQL = _customer_sql(_IDENT + """
+SELECT * FROM ident WHERE recency_days > 180 ORDER BY revenue DESC, recency_days DESC, customer_id LIMIT 1000""")
+
+TOP_CUSTOMERS_SQL = _customer_sql("""
+, t AS (SELECT h.customer_id, c.customer_name, c.city, c.state, c.country, frequency AS orders, round(rev, 2) AS lr
+  FROM hist h JOIN customers c ON h.customer_id = c.customer_id)
+SELECT customer_id, customer_name, city, state, country, orders, CAST(lr AS DOUBLE) AS revenue,
+  CAST(rank() OVER (ORDER BY lr DESC) AS INTEGER) AS revenue_rank,
+  CAST(ntile(10) OVER (ORDER BY lr DESC, customer_id) AS INTEGER) AS revenue_decile
+FROM t ORDER BY lr DESC, customer_id LIMIT 100""")
+
+CUSTOMER_REVENUE_RANK_SQL = _customer_sql("""
+, e AS (SELECT c.customer_id, coalesce(h.rev, 0) AS rev FROM customers c LEFT JOIN hist h
+  ON c.customer_id = h.customer_id)
+SELECT customer_id, CAST(rev AS DOUBLE) AS revenue, dense_rank() OVER (ORDER BY rev DESC) AS customer_revenue_rank
+FROM e""")

@@ -72,3 +72,38 @@ def calendar(orders: DataFrame) -> DataFrame:
         F.date_format("date", "EEEE").alias("day_name"),
         F.dayofweek("date").isin(1, 7).alias("is_weekend"),
     )
+
+
+def _facts_sql(body: str) -> str:
+    from basketry.operators.cleaning import CLEAN_TABLES_SQL
+    from basketry.functions import sqltext as q
+    return f"""WITH {CLEAN_TABLES_SQL},
+sl AS (SELECT i.order_item_id, i.order_id, i.product_id, i.quantity, i.price_per_unit, i.discount, o.customer_id,
+  o.order_date, o.order_status, o.payment_method, p.product_name, p.category, p.sub_category, p.brand, p.cost_price,
+  CAST({q.line_gross("i.quantity", "i.price_per_unit")} AS DOUBLE) AS gross_line_amount,
+  CAST({q.line_discount("i.quantity", "i.price_per_unit", "i.discount")} AS DOUBLE) AS discount_amount,
+  CAST({q.line_net("i.quantity", "i.price_per_unit", "i.discount")} AS DOUBLE) AS net_line_amount,
+  CAST({q.line_profit("i.quantity", "i.price_per_unit", "i.discount", "p.cost_price")} AS DOUBLE) AS gross_profit,
+  CAST(date_trunc('month', o.order_date) AS DATE) AS order_month,
+  {q.money(q.line_gross("i.quantity", "i.price_per_unit"))} AS r_gross,
+  {q.money(q.line_discount("i.quantity", "i.price_per_unit", "i.discount"))} AS r_disc,
+  {q.money(q.line_net("i.quantity", "i.price_per_unit", "i.discount"))} AS r_net,
+  {q.money(q.line_profit("i.quantity", "i.price_per_unit", "i.discount", "p.cost_price"))} AS r_profit
+  FROM order_items i JOIN orders o ON i.order_id = o.order_id JOIN products p ON i.product_id = p.product_id)
+{body}"""
+
+
+# Reference SQL (DuckDB dialect) over the raw extract views.
+SALES_LINES_SQL = _facts_sql("SELECT * EXCLUDE (r_gross, r_disc, r_net, r_profit) FROM sl")
+VW_SALES_LINES_SQL = _facts_sql("""SELECT order_item_id, order_id, customer_id, order_date, order_month, order_status,
+  payment_method, product_id, product_name, category, sub_category, brand, quantity, price_per_unit, discount,
+  cost_price, r_gross AS gross_line_amount, r_disc AS discount_amount, r_net AS net_line_amount,
+  r_profit AS gross_profit FROM sl""")
+CALENDAR_SQL = _facts_sql("""
+, days AS (SELECT CAST(d AS DATE) AS date FROM generate_series(
+  (SELECT CAST(min(order_date) AS TIMESTAMP) FROM orders), (SELECT CAST(max(order_date) AS TIMESTAMP) FROM orders),
+  INTERVAL 1 DAY) t(d))
+SELECT date, CAST(year(date) AS INTEGER) AS year, 'Q' || CAST(quarter(date) AS VARCHAR) AS quarter,
+  CAST(month(date) AS INTEGER) AS month_number, strftime(date, '%B') AS month_name,
+  CAST(date_trunc('month', date) AS DATE) AS month_start, strftime(date, '%Y-%m') AS year_month,
+  strftime(date, '%A') AS day_name, isodow(date) IN (6, 7) AS is_weekend FROM days""")

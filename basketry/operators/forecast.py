@@ -33,3 +33,22 @@ def sales_forecast(monthly: DataFrame, periods: int = 6) -> DataFrame:
     value = F.greatest((F.col("slope") * F.col("i") + F.col("intercept")) * index, F.lit(0.0))
     return joined.select("forecast_month", round2(value).alias("forecast_revenue"),
                          F.lit(METHOD).alias("method"))
+
+
+def _forecast_sql() -> str:
+    from basketry.operators.kpi import MONTHLY_REVENUE_SQL
+    inner = MONTHLY_REVENUE_SQL
+    return f"""WITH mr AS ({inner}),
+h AS (SELECT order_month, revenue, CAST(row_number() OVER (ORDER BY order_month) - 1 AS DOUBLE) AS x FROM mr),
+fit AS (SELECT coalesce(regr_slope(revenue, x), 0) AS slope, coalesce(regr_intercept(revenue, x), avg(revenue))
+  AS intercept, avg(revenue) AS mean, count(*) AS n, max(order_month) AS last FROM h),
+season AS (SELECT month(order_month) AS mn, avg(revenue) AS mm FROM h GROUP BY 1),
+fut AS (SELECT CAST(last + INTERVAL (s) MONTH AS DATE) AS forecast_month, CAST(n + s - 1 AS DOUBLE) AS i, slope,
+  intercept, mean FROM fit, range(1, 7) t(s))
+SELECT forecast_month, round(CAST(greatest((slope * i + intercept) * coalesce(mm / nullif(mean, 0), 1.0), 0)
+  AS DECIMAL(38,8)), 2)::DOUBLE AS forecast_revenue, '{METHOD}' AS method
+FROM fut LEFT JOIN season ON season.mn = month(forecast_month)"""
+
+
+# Reference SQL (DuckDB dialect) over the raw extract views.
+SALES_FORECAST_SQL = _forecast_sql()

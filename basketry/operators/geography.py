@@ -63,3 +63,29 @@ def regions_below_repeat(performance: DataFrame) -> DataFrame:
     return (performance.crossJoin(F.broadcast(means))
             .where((F.col("revenue") >= F.col("_mr")) & (F.col("repeat_customer_rate_pct") < F.col("_mp")))
             .select(*PLACE, "revenue", "repeat_customer_rate_pct"))
+
+
+# Reference SQL (DuckDB dialect) over the raw extract views --------------------------------
+def _geo_sql(body: str) -> str:
+    from basketry.operators.customers import _customer_sql
+    return _customer_sql(f"""
+, placed AS (SELECT h.customer_id, h.frequency AS k, h.rev, c.country, c.state, c.city
+  FROM hist h JOIN customers c ON h.customer_id = c.customer_id),
+geo AS (SELECT country, state, city, CAST(round(sum(rev), 2) AS DOUBLE) AS revenue, sum(k) AS orders,
+  count(*) AS customers,
+  round(CAST(CAST(count(*) FILTER (WHERE k > 1) AS DOUBLE) / count(*) * 100.0 AS DECIMAL(38,8)), 2)::DOUBLE
+    AS repeat_customer_rate_pct,
+  round(CAST(CAST(sum(rev) AS DOUBLE) / sum(k) AS DECIMAL(38,8)), 2)::DOUBLE AS aov FROM placed GROUP BY 1, 2, 3)
+{body}""")
+
+
+GEOGRAPHIC_PERFORMANCE_SQL = _geo_sql("SELECT * FROM geo")
+GEOGRAPHIC_REVENUE_SQL = _geo_sql("SELECT country, state, city, customers, orders, revenue, aov FROM geo")
+GEO_ROLLUP_SQL = _geo_sql("""
+SELECT CASE grouping(country, state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country'
+  ELSE 'total' END AS level, country, state, city, CAST(round(sum(rev), 2) AS DOUBLE) AS revenue,
+  sum(k) AS orders, count(*) AS customers FROM placed GROUP BY ROLLUP (country, state, city)""")
+REGIONS_BELOW_REPEAT_SQL = _geo_sql("""
+SELECT country, state, city, revenue, repeat_customer_rate_pct FROM geo
+WHERE revenue >= (SELECT avg(revenue) FROM geo) AND repeat_customer_rate_pct < (SELECT avg(repeat_customer_rate_pct)
+  FROM geo)""")

@@ -83,3 +83,18 @@ def business_insights(segment_summary: DataFrame, monthly: DataFrame, category_p
             F.lit("Average month-one cohort retention is "), _pct(F.col("month_one_retention_pct")), F.lit("."))),
     )
     return one.select(F.inline(rows))
+
+
+def _headline_sql() -> str:
+    from basketry.operators.kpi import MONTHLY_REVENUE_SQL
+    from basketry.operators.products import CATEGORY_PROFIT_SQL
+    return f"""WITH mr AS ({MONTHLY_REVENUE_SQL}), cp AS ({CATEGORY_PROFIT_SQL})
+(SELECT 'peak_month' AS kind, CAST(row_number() OVER (ORDER BY revenue DESC, order_month) AS INTEGER) AS position,
+  strftime(order_month, '%Y-%m') AS label, revenue AS value FROM mr ORDER BY revenue DESC, order_month LIMIT 3)
+UNION ALL
+(SELECT 'top_profit_category', CAST(row_number() OVER (ORDER BY gross_profit DESC, category) AS INTEGER), category,
+  gross_profit FROM cp ORDER BY gross_profit DESC, category LIMIT 3)"""
+
+
+# Reference SQL (DuckDB dialect) over the raw extract views.
+HEADLINE_TOPS_SQL = _headline_sql()

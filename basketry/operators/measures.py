@@ -121,3 +121,67 @@ def product_revenue_rank(products: DataFrame, lines: DataFrame) -> DataFrame:
     return everyone.select(
         "product_id", F.col("rev").cast("double").alias("net_line_revenue"),
         F.dense_rank().over(Window.orderBy(F.col("rev").desc())).cast("bigint").alias("product_revenue_rank"))
+
+
+# Reference SQL (DuckDB dialect) over the raw extract views --------------------------------
+def _measures_sql(body: str) -> str:
+    from basketry.operators.facts import _facts_sql
+    from basketry.operators.kpi import _VALID
+    return _facts_sql(f", {_VALID} {body}")
+
+
+_D = "CAST({} AS DECIMAL(22,4))"
+_VALID_LINE = "order_status IN ('Completed', 'Shipped')"
+
+MEASURES_TOTAL_SQL = _measures_sql(f"""
+, pc AS (SELECT customer_id, count(*) AS k, round(sum(CAST(total_amount AS DECIMAL(18,2))), 2) AS mon,
+  max(order_date) AS last FROM valid GROUP BY 1),
+s AS (SELECT sum(CAST(total_amount AS DECIMAL(18,2))) AS rev, count(*) AS n FROM valid),
+l AS (SELECT sum({_D.format("gross_line_amount")}) AS gross, sum({_D.format("discount_amount")}) AS disc,
+  sum({_D.format("net_line_amount")}) AS net, sum({_D.format("gross_profit")}) AS prof,
+  sum({_D.format("net_line_amount")}) FILTER (WHERE {_VALID_LINE}) AS sl_rev,
+  sum(quantity) FILTER (WHERE {_VALID_LINE}) AS sl_units,
+  sum({_D.format("discount_amount")}) FILTER (WHERE {_VALID_LINE}) AS sl_disc FROM sl),
+b AS (SELECT count(*) AS buyers, count(*) FILTER (WHERE k > 1) AS rep,
+  count(*) FILTER (WHERE date_diff('day', last, DATE '2026-01-01') > 180) AS ar,
+  sum(mon) FILTER (WHERE date_diff('day', last, DATE '2026-01-01') > 180) AS ar_rev FROM pc)
+SELECT CAST(rev AS DOUBLE) AS total_revenue, CAST(gross AS DOUBLE) AS gross_revenue,
+  CAST(disc AS DOUBLE) AS discount_amount, CAST(net AS DOUBLE) AS net_line_revenue, CAST(prof AS DOUBLE) AS gross_profit,
+  CAST(prof AS DOUBLE) / nullif(CAST(rev AS DOUBLE), 0) AS profit_margin, n AS total_orders,
+  (SELECT count(*) FROM customers) AS total_customers, buyers AS purchasing_customers,
+  CAST(rev AS DOUBLE) / nullif(n, 0) AS average_order_value,
+  (SELECT count(DISTINCT order_id) FROM returns) AS returned_orders,
+  CAST((SELECT count(DISTINCT order_id) FROM returns) AS DOUBLE) / (SELECT count(*) FROM orders) AS return_rate,
+  rep AS repeat_customers, CAST(rep AS DOUBLE) / nullif(buyers, 0) AS repeat_customer_rate,
+  ar AS at_risk_customers, CAST(ar_rev AS DOUBLE) AS at_risk_revenue, CAST(sl_rev AS DOUBLE) AS sales_line_revenue,
+  sl_units AS sales_line_units, CAST(sl_disc AS DOUBLE) AS sales_line_discount FROM s, l, b""")
+
+MEASURES_BY_MONTH_SQL = _measures_sql("""
+, grid AS (SELECT CAST(m AS DATE) AS month_start FROM generate_series(
+  (SELECT CAST(date_trunc('month', min(order_date)) AS TIMESTAMP) FROM orders),
+  (SELECT CAST(date_trunc('month', max(order_date)) AS TIMESTAMP) FROM orders), INTERVAL 1 MONTH) t(m)),
+mv AS (SELECT order_month, sum(CAST(total_amount AS DECIMAL(18,2))) AS rev FROM valid GROUP BY 1),
+g AS (SELECT grid.month_start, mv.rev, p1.rev AS pm, p12.rev AS py FROM grid LEFT JOIN mv ON mv.order_month = grid.month_start
+  LEFT JOIN mv p1 ON p1.order_month = grid.month_start - INTERVAL 1 MONTH
+  LEFT JOIN mv p12 ON p12.order_month = grid.month_start - INTERVAL 12 MONTH)
+SELECT month_start, CAST(rev AS DOUBLE) AS revenue, CAST(pm AS DOUBLE) AS revenue_previous_month,
+  CAST(rev - pm AS DOUBLE) / nullif(CAST(pm AS DOUBLE), 0) AS mom_growth, CAST(py AS DOUBLE) AS revenue_previous_year,
+  CAST(rev - py AS DOUBLE) / nullif(CAST(py AS DOUBLE), 0) AS yoy_growth,
+  CAST(sum(rev) OVER (ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+    AS running_revenue FROM g""")
+
+MEASURES_BY_CATEGORY_SQL = _measures_sql(f"""
+SELECT category, CAST(sum({_D.format("gross_line_amount")}) AS DOUBLE) AS gross_revenue,
+  CAST(sum({_D.format("discount_amount")}) AS DOUBLE) AS discount_amount,
+  CAST(sum({_D.format("net_line_amount")}) AS DOUBLE) AS net_line_revenue,
+  CAST(sum({_D.format("gross_profit")}) AS DOUBLE) AS gross_profit,
+  CAST(coalesce(sum({_D.format("net_line_amount")}) FILTER (WHERE {_VALID_LINE}), 0) AS DOUBLE) AS sales_line_revenue,
+  CAST(coalesce(sum(quantity) FILTER (WHERE {_VALID_LINE}), 0) AS BIGINT) AS sales_line_units,
+  CAST(coalesce(sum({_D.format("discount_amount")}) FILTER (WHERE {_VALID_LINE}), 0) AS DOUBLE) AS sales_line_discount,
+  count(DISTINCT order_id) FILTER (WHERE {_VALID_LINE}) AS valid_orders FROM sl GROUP BY 1""")
+
+PRODUCT_REVENUE_RANK_SQL = _measures_sql(f"""
+, pr AS (SELECT p.product_id, coalesce((SELECT sum({_D.format("net_line_amount")}) FROM sl WHERE sl.product_id = p.product_id),
+  0) AS rev FROM products p)
+SELECT product_id, CAST(rev AS DOUBLE) AS net_line_revenue, dense_rank() OVER (ORDER BY rev DESC) AS product_revenue_rank
+FROM pr""")
