@@ -340,3 +340,49 @@ def approx_imputation_medians(spark: SparkSession, extracts: str) -> DataFrame:
 def approx_monthly_customers(spark: SparkSession, extracts: str) -> DataFrame:
     shop = _shop(spark, extracts)
     return approx.approx_monthly_customers(shop.orders, shop.valid_statuses)
+
+
+# whole jobs (outputs under `jobs.output_root`) --------------------------------------------
+def _cleaned(spark: SparkSession, extracts: str) -> str:
+    from basketry.plans import jobs
+    out = jobs.output_root(spark, extracts, "clean")
+    jobs.clean_raw_tables(spark, extracts, out)
+    return out
+
+
+def clean_raw_tables(spark: SparkSession, extracts: str) -> DataFrame:
+    from basketry.plans import jobs
+    return jobs.clean_raw_tables(spark, extracts, jobs.output_root(spark, extracts, "clean"))
+
+
+def load_relational_store(spark: SparkSession, extracts: str) -> DataFrame:
+    from basketry.plans import jobs
+    out = _cleaned(spark, extracts)
+    database = "shop_" + out.rstrip("/").rsplit("/", 1)[-1]
+    return jobs.load_relational_store(spark, jobs.read_clean_tables(spark, out), database)
+
+
+def run_sql_analysis(spark: SparkSession, extracts: str) -> DataFrame:
+    from basketry.plans import jobs
+    out = _cleaned(spark, extracts)
+    return jobs.run_sql_analysis(spark, jobs.read_clean_tables(spark, out),
+                                 jobs.output_root(spark, extracts, "sql_analysis"))
+
+
+def star_schema_export(spark: SparkSession, extracts: str) -> DataFrame:
+    from basketry.plans import jobs
+    shop = Shop.from_clean(spark, jobs.read_clean_tables(spark, _cleaned(spark, extracts)))
+    return jobs.star_schema_export(spark, shop, jobs.output_root(spark, extracts, "star_schema"))
+
+
+def analytics_export(spark: SparkSession, extracts: str) -> DataFrame:
+    from basketry.plans import jobs
+    shop = Shop.from_clean(spark, jobs.read_clean_tables(spark, _cleaned(spark, extracts)))
+    return jobs.analytics_export(spark, shop, jobs.output_root(spark, extracts, "analytics"))
+
+
+def end_to_end_refresh(spark: SparkSession, extracts: str) -> DataFrame:
+    from basketry.plans import jobs
+    out = jobs.output_root(spark, extracts, "refresh")
+    database = "shop_refresh_" + out.rstrip("/").rsplit("/", 1)[-1]
+    return jobs.end_to_end_refresh(spark, extracts, out, database)
