@@ -14,13 +14,22 @@ from basketry.functions.money import exact, money, ratio, round2
 from basketry.operators.cleaning import CLEAN_TABLES_SQL
 from basketry.functions import sqltext as q
 
-_NET, _PROFIT, _DISC = exact(F.col("net_line_amount")), exact(F.col("gross_profit")), exact(F.col("discount_amount"))
+def _net():
+    return exact(F.col("net_line_amount"))
+
+
+def _profit():
+    return exact(F.col("gross_profit"))
+
+
+def _disc():
+    return exact(F.col("discount_amount"))
 
 
 def _line_sums(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(
-        F.sum(_NET).alias("revenue"), F.sum(_PROFIT).alias("gross_profit"),
-        F.sum(_DISC).alias("discount_amount"), F.sum("quantity").cast("bigint").alias("units_sold"),
+        F.sum(_net()).alias("revenue"), F.sum(_profit()).alias("gross_profit"),
+        F.sum(_disc()).alias("discount_amount"), F.sum("quantity").cast("bigint").alias("units_sold"),
         F.count_distinct("order_id").cast("bigint").alias("orders"))
 
 
@@ -36,7 +45,7 @@ def category_performance(valid_lines: DataFrame) -> DataFrame:
 def revenue_by_category(valid_lines: DataFrame) -> DataFrame:
     """SQL form of the category analysis: revenue, profit, margin and units."""
     sums = valid_lines.groupBy("category", "sub_category").agg(
-        F.sum(_NET).alias("revenue"), F.sum(_PROFIT).alias("gross_profit"),
+        F.sum(_net()).alias("revenue"), F.sum(_profit()).alias("gross_profit"),
         F.sum("quantity").cast("bigint").alias("units_sold"))
     return sums.select(
         "category", "sub_category", money(F.col("revenue")).alias("revenue"),
@@ -47,14 +56,14 @@ def revenue_by_category(valid_lines: DataFrame) -> DataFrame:
 def category_profit(valid_lines: DataFrame) -> DataFrame:
     """Gross profit and revenue per category."""
     return valid_lines.groupBy("category").agg(
-        money(F.sum(_PROFIT)).alias("gross_profit"), money(F.sum(_NET)).alias("revenue"))
+        money(F.sum(_profit())).alias("gross_profit"), money(F.sum(_net())).alias("revenue"))
 
 
 def product_performance(valid_lines: DataFrame) -> DataFrame:
     """Per sold product: revenue, profit, units, mean discount, margin, dense revenue ranks."""
     # A product's attributes are the same on all its lines, so grouping by them is free.
     sums = valid_lines.groupBy("product_id", "product_name", "category", "sub_category", "brand").agg(
-        F.sum(_NET).alias("revenue"), F.sum(_PROFIT).alias("gross_profit"),
+        F.sum(_net()).alias("revenue"), F.sum(_profit()).alias("gross_profit"),
         F.sum("quantity").cast("bigint").alias("units_sold"), F.avg("discount").alias("avg_discount"))
     overall = Window.orderBy(F.col("revenue").desc())
     in_category = Window.partitionBy("category").orderBy(F.col("revenue").desc())
@@ -76,7 +85,7 @@ def product_summary(valid_lines: DataFrame) -> DataFrame:
 def vw_product_performance(products: DataFrame, valid_lines: DataFrame) -> DataFrame:
     """Every catalog product with valid units, revenue, profit and margin (zero when unsold)."""
     sums = valid_lines.groupBy("product_id").agg(
-        F.sum("quantity").alias("units"), F.sum(_NET).alias("rev"), F.sum(_PROFIT).alias("profit"))
+        F.sum("quantity").alias("units"), F.sum(_net()).alias("rev"), F.sum(_profit()).alias("profit"))
     zero = F.lit(0).cast("decimal(38,4)")
     joined = products.join(sums, "product_id", "left")
     return joined.select(
@@ -90,7 +99,7 @@ def vw_product_performance(products: DataFrame, valid_lines: DataFrame) -> DataF
 def _rounded_product_sums(valid_lines: DataFrame) -> DataFrame:
     return valid_lines.groupBy("product_id", "product_name", "category").agg(
         F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.round(F.sum(_NET), 2).alias("rev"), F.round(F.sum(_PROFIT), 2).alias("profit"))
+        F.round(F.sum(_net()), 2).alias("rev"), F.round(F.sum(_profit()), 2).alias("profit"))
 
 
 def top_selling_products(valid_lines: DataFrame, n: int = 50) -> DataFrame:
@@ -164,8 +173,8 @@ def discount_impact(valid_lines: DataFrame) -> DataFrame:
     bucket = (F.when(d == 0, "No Discount").when(d <= 0.10, "Low: 1-10%")
               .when(d <= 0.20, "Medium: 11-20%").otherwise("High: 21%+"))
     sums = valid_lines.withColumn("discount_bucket", bucket).groupBy("discount_bucket").agg(
-        F.sum("quantity").cast("bigint").alias("units_sold"), F.sum(_NET).alias("rev"),
-        F.sum(_DISC).alias("disc"), F.sum(_PROFIT).alias("profit"))
+        F.sum("quantity").cast("bigint").alias("units_sold"), F.sum(_net()).alias("rev"),
+        F.sum(_disc()).alias("disc"), F.sum(_profit()).alias("profit"))
     return sums.select(
         "discount_bucket", "units_sold", money(F.col("rev")).alias("revenue"),
         money(F.col("disc")).alias("discount_amount"), money(F.col("profit")).alias("gross_profit"),
@@ -181,8 +190,8 @@ def discount_analysis(valid_lines: DataFrame) -> DataFrame:
         bucket = F.when(cond, i) if bucket is None else bucket.when(cond, i)
     sums = (valid_lines.withColumn("bucket", bucket).where(F.col("bucket").isNotNull())
             .groupBy("bucket").agg(
-                F.sum("quantity").alias("units"), F.sum(_NET).alias("rev"), F.sum(_DISC).alias("disc"),
-                F.sum(_PROFIT).alias("profit"), F.count_distinct("order_id").alias("n_orders")))
+                F.sum("quantity").alias("units"), F.sum(_net()).alias("rev"), F.sum(_disc()).alias("disc"),
+                F.sum(_profit()).alias("profit"), F.count_distinct("order_id").alias("n_orders")))
     dims = valid_lines.sparkSession.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("bucket"), F.lit(label).alias("discount_bucket"))
         for i, (label, _, _) in enumerate(DISCOUNT_BUCKETS)])))
