@@ -183,6 +183,21 @@ def orders_of_known_customers(orders: DataFrame, customers: DataFrame) -> DataFr
     return orders.join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
+def clean_keys(raw: DataFrame, key: str) -> DataFrame:
+    """The primary keys of a clean table: every trimmed key of its extract (cleaning
+    keeps one row per key and drops none), without computing the other columns."""
+    return raw.select(trim_all(F.col(key)).alias(key)).distinct()
+
+
+def known_order_ids(raw_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """Ids of de-duplicated orders whose customer is known: the key set order lines are
+    filtered by, without the date imputation the full order table needs."""
+    firsts = keep_first(raw_orders.select(trim_all(F.col("order_id")).alias("order_id"),
+                                          trim_all(missing_to_null(F.col("customer_id"))).alias("customer_id"),
+                                          "ingest_seq"), "order_id")
+    return firsts.join(customer_ids, "customer_id", "left_semi").select("order_id")
+
+
 def line_amount(quantity: Column, price: Column, discount: Column) -> Column:
     """Exact `quantity * price * (1 - discount)` as a decimal with four places."""
     return (quantity.cast("decimal(10,0)") * cents(price) * (F.lit(1).cast("decimal(3,2)") - cents(discount)))

@@ -55,11 +55,17 @@ class Shop:
 
     @cached_property
     def orders_known(self) -> DataFrame:
-        return cleaning.orders_of_known_customers(self.orders_dedup, self.customers)
+        return cleaning.orders_of_known_customers(self.orders_dedup,
+                                                  cleaning.clean_keys(self.raw["customers"], "customer_id"))
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return cleaning.clean_order_items(self.raw["order_items"], self.orders_known, self.products)
+        if not self.raw:
+            raise ValueError("order lines of a shop built from clean tables are given, not derived")
+        customer_ids = cleaning.clean_keys(self.raw["customers"], "customer_id")
+        product_ids = cleaning.clean_keys(self.raw["products"], "product_id")
+        order_ids = cleaning.known_order_ids(self.raw["orders"], customer_ids)
+        return cleaning.clean_order_items(self.raw["order_items"], order_ids, product_ids)
 
     @cached_property
     def orders(self) -> DataFrame:
