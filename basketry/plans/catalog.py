@@ -285,14 +285,22 @@ def product_revenue_rank(spark: SparkSession, extracts: str) -> DataFrame:
 
 # insights ------------------------------------------------------------------------------
 def headline_tops(spark: SparkSession, extracts: str) -> DataFrame:
-    return insights.headline_tops(monthly_revenue(spark, extracts), category_profit(spark, extracts))
+    shop = _shop(spark, extracts)
+    return insights.headline_tops(kpi.monthly_revenue(shop.orders, shop.valid_statuses),
+                                  products.category_profit(shop.valid_lines))
 
 
 def business_insights(spark: SparkSession, extracts: str) -> DataFrame:
+    # One shop for all six findings, so their shared cleaning sub-plans run once.
+    shop = _shop(spark, extracts)
+    counts = cohorts.cohort_counts(shop.orders, shop.valid_statuses)
     return insights.business_insights(
-        rfm_segment_summary(spark, extracts), monthly_revenue(spark, extracts), category_profit(spark, extracts),
-        discount_analysis(spark, extracts), geographic_performance(spark, extracts),
-        month_one_retention(spark, extracts))
+        customers.rfm_segment_summary(_segments(shop, exact_monetary=True)),
+        kpi.monthly_revenue(shop.orders, shop.valid_statuses),
+        products.category_profit(shop.valid_lines),
+        products.discount_analysis(shop.valid_lines),
+        geography.geographic_performance(shop.customers, shop.orders, shop.valid_statuses),
+        cohorts.month_one_retention(cohorts.cohort_retention_long(counts)))
 
 
 # data quality --------------------------------------------------------------------------
