@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import simhash
+from basketry.llm import packing, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    """A file of the tokenizer folder, which the environment variable TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 1024."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
