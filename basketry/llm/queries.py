@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import packing, simhash
+from basketry.llm import decontamination, packing, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    return decontamination.contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
