@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language, packing, quality, simhash
+from basketry.llm import decontamination, language, packing, quality, simhash, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
     return quality.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Unigram token count of every document."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer_file("piece_bpe_32k.model"))
