@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language, packing, quality, simhash, token_counts
+from basketry.llm import decontamination, language, packing, quality, simhash, token_counts, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Unigram token count of every document."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every embedding."""
+    return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
