@@ -118,7 +118,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     family = {code: _FAMILY_OF.get(code, code) for code in sorted(counts)}
     named = F.element_at(F.create_map(*[F.lit(x) for pair in family.items() for x in pair]), F.col("lang"))
-    rows = saved(sample.select("lang", named.alias("family"), array_to_vector(trigrams("text")).alias("features")).coalesce(4))
+    rows = saved(sample.select("lang", named.alias("family"), array_to_vector(trigrams("text")).alias("features")).repartition(4))
     members = {f: [code for code in family if family[code] == f] for f in sorted(set(family.values()))}
     return LanguageModel(_duels(rows, "family", [*members]), {f: _duels(rows, "lang", codes) for f, codes in members.items()})
 
