@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language, packing, quality, simhash, token_counts, vectors
+from basketry.llm import decontamination, language, packing, pii, quality, simhash, token_counts, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every embedding."""
     return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.personal_data_report(_table(spark, folder, "documents"))
