@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language, packing, pii, quality, simhash, token_counts, vectors
+from basketry.llm import decontamination, language, packing, pii, quality, simhash, token_counts, vectors, warc
+from basketry.llm.components import saved
+from basketry.llm.scratch import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,11 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return pii.personal_data_report(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from web archives through their index."""
+    with shared_folder(spark) as path:
+        warc.write_archives(_table(spark, folder, "pages"), f"{path}/archives")
+        warc.write_index(spark, f"{path}/archives", f"{path}/index")
+        return saved(warc.read_captures(spark, f"{path}/index"))

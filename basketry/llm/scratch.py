@@ -1,0 +1,24 @@
+"""Folders for files that a job needs only while it runs."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from basketry.operators.ranking import ensure_checkpoint_dir
+
+
+@contextmanager
+def shared_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder beside the session's checkpoints, which all machines share; it is removed at the end."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{uuid4()}"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(hadoop_path)
+    try:
+        yield path
+    finally:
+        system.delete(hadoop_path, True)
