@@ -118,3 +118,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "code", F.coalesce("component", "id").alias("component_id"))
     return hashed.join(named, "code").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
+    """`docs` with one document of each near-duplicate class, that of the smallest id, and its columns unchanged.
+
+    Rows with the same id are one document, of which one row stays. Of documents without an id one stays for each
+    fingerprint that no other document has.
+    """
+    classes = saved(near_duplicates(docs, id_col, text_col, **limits))
+    kept = classes.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
+    out = docs.join(kept.where("n = 1").select(id_col), id_col, "left_semi")
+    repeated = saved(kept.where("n > 1").select(id_col))
+    if not repeated.isEmpty():
+        out = out.unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]))
+    nameless = saved(classes.where("component_id is null").select("fingerprint").distinct())
+    if not nameless.isEmpty():
+        mark = "_".join(["code", *docs.columns])  # a name that no column has
+        coded = docs.where(F.col(id_col).isNull()).withColumn(mark, F.lower(F.lpad(F.hex(fingerprint(F.col(text_col))), 16, "0")))
+        out = out.unionByName(coded.join(nameless, coded[mark] == nameless.fingerprint, "left_semi").dropDuplicates([mark]).drop(mark))
+    return out.select(docs.columns)

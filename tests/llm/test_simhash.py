@@ -84,3 +84,13 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([*zip(order, order[1:]), (500, 501), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
     assert got == {**{i: 0 for i in range(200)}, 500: 500, 501: 500}
+
+
+def test_one_document_of_each_class_stays(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    rows = [(3, long, "a", 1), (2, long + " more", "b", 1), (2, long + " more", "b", 1), (9, "other text", "c", 1),
+            (10, None, None, None), (None, None, None, None), (None, "alone here", "d", 2), (None, "alone here", "d", 2), (None, "once", "d", 2)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, SCHEMA))
+    assert kept.columns == ["doc_id", "text", "code", "component_id"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4], rows[6], rows[8]], key=str)
+    assert simhash.one_of_each(spark.createDataFrame([], SCHEMA)).collect() == []
