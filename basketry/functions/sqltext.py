@@ -31,6 +31,11 @@ def iso_date(x: str) -> str:
             f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END)")
 
 
+def calendar_date(x: str) -> str:
+    return (f"(CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') "
+            f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END)")
+
+
 def median_date(x: str) -> str:
     return f"(DATE '1970-01-01' + CAST(floor(median(date_diff('day', DATE '1970-01-01', {x}))) AS INTEGER))"
 

@@ -4,19 +4,22 @@ Each function maps raw (all-text) DataFrames to one clean table. De-duplication
 keeps, per trimmed primary key, the row that came first in the extract (smallest
 `ingest_seq`); dropping exact repeats first does not change which row that is, so
 one `row_number` window per table suffices (Spark plans it with a partial group
-limit before the shuffle). Medians for imputation are exact one-row aggregates
-over bounded domains (ages, prices, days) joined back as a broadcast constant.
+limit before the shuffle). Medians for imputation are exact aggregates over bounded
+domains (ages, prices, days), used as scalar subqueries: a query that doesn't need
+the filled column doesn't compute them.
 Reference filters are semi joins, never key sets on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.config import ORDER_STATUSES
 from basketry.functions.money import cents, money
-from basketry.functions.parse import parse_date, parse_decimal, parse_double
+from basketry.functions.parse import parse_calendar_date, parse_decimal
 from basketry.functions.text import missing_to_null, title_form, trim_all
 
 GENDERS = {
@@ -28,37 +31,38 @@ GENDERS = {
 }
 
 
+# What a product without these attributes is called.
+PRODUCT_FILLS = {"product_name": "Unknown Product", "category": "Uncategorized",
+                 "sub_category": "Uncategorized", "brand": "Private Label"}
+
+
 def keep_first(df: DataFrame, key: str, order: str = "ingest_seq") -> DataFrame:
     """One row per `key`: the one with the smallest `order`."""
     w = Window.partitionBy(key).orderBy(F.col(order).asc())
     return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
 
 
-def _median(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """One-row DataFrame holding the exact median (mean of the middle two) of `column`."""
-    return df.agg(F.percentile(F.col(column), F.lit(0.5)).alias(alias))
+def _median(df: DataFrame, column: str) -> Column:
+    """Exact median (mean of the middle two) of `column`."""
+    return df.agg(F.percentile(F.col(column), F.lit(0.5))).scalar()
 
 
-def _date_median(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """One-row DataFrame with the median date of `column`, truncated to the day."""
+def _date_median(df: DataFrame, column: str) -> Column:
+    """Median date of `column`, truncated to the day."""
     days = F.percentile(F.unix_date(F.col(column)), F.lit(0.5))
-    return df.agg(F.date_from_unix_date(F.floor(days).cast("int")).alias(alias))
-
-
-def _with_constant(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    return df.crossJoin(F.broadcast(one_row))
+    return df.agg(F.date_from_unix_date(F.floor(days).cast("int"))).scalar()
 
 
 def _text(c: str) -> Column:
     return missing_to_null(F.col(c))
 
 
-def parsed_customers(raw: DataFrame) -> DataFrame:
-    """De-duplicated customers with normalised text; `_age` and `_signup` before imputation."""
+def parsed_customers(raw: DataFrame, date: Callable[[Column], Column] = parse_calendar_date) -> DataFrame:
+    """De-duplicated customers with normalised text; `_age` and `_signup` (read by `date`) before imputation."""
     df = keep_first(raw.withColumn("customer_id", trim_all(F.col("customer_id"))), "customer_id")
     gender = title_form(_text("gender"))
     gender_map = F.create_map(*[F.lit(x) for kv in GENDERS.items() for x in kv])
-    age = parse_double(_text("age"))
+    age = parse_decimal(_text("age")).cast("double")
     # greatest/least skip nulls, so clip only parsed ages and leave the rest for the median.
     age = F.when(age.isNotNull(), F.bround(F.least(F.greatest(age, F.lit(18.0)), F.lit(90.0)), 0))
     name = title_form(_text("customer_name"))
@@ -69,7 +73,7 @@ def parsed_customers(raw: DataFrame) -> DataFrame:
         F.coalesce(gender_map[gender], F.lit("Unknown")).alias("gender"),
         age.alias("_age"),
         *[F.coalesce(title_form(_text(c)), F.lit("Unknown")).alias(c) for c in ("city", "state", "country")],
-        parse_date(_text("signup_date")).alias("_signup"),
+        date(_text("signup_date")).alias("_signup"),
     )
     return df
 
@@ -77,62 +81,53 @@ def parsed_customers(raw: DataFrame) -> DataFrame:
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Clean customer table, one row per customer_id."""
     df = parsed_customers(raw)
-    medians = _median(df, "_age", "_age_median").crossJoin(_date_median(df, "_signup", "_signup_median"))
-    return _with_constant(df, medians).select(
+    return df.select(
         "customer_id", "customer_name", "gender",
-        F.coalesce(F.col("_age"), F.col("_age_median")).cast("int").alias("age"),
+        F.coalesce(F.col("_age"), _median(df, "_age")).cast("int").alias("age"),
         "city", "state", "country",
-        F.coalesce(F.col("_signup"), F.col("_signup_median")).alias("signup_date"),
+        F.coalesce(F.col("_signup"), _date_median(df, "_signup")).alias("signup_date"),
     )
 
 
 def parsed_products(raw: DataFrame) -> DataFrame:
     """De-duplicated products with trimmed text; `_cost` and `_sell` before imputation."""
     df = keep_first(raw.withColumn("product_id", trim_all(F.col("product_id"))), "product_id")
-    fills = {"product_name": "Unknown Product", "category": "Uncategorized",
-             "sub_category": "Uncategorized", "brand": "Private Label"}
     df = df.select(
         "product_id",
-        *[F.coalesce(trim_all(_text(c)), F.lit(v)).alias(c) for c, v in fills.items()],
+        *[F.coalesce(trim_all(_text(c)), F.lit(v)).alias(c) for c, v in PRODUCT_FILLS.items()],
         parse_decimal(_text("cost_price")).cast("double").alias("_cost"),
         parse_decimal(_text("selling_price")).cast("double").alias("_sell"),
     )
     return df
 
 
-_PRODUCT_FILLS = {"product_name": "Unknown Product", "category": "Uncategorized",
-                  "sub_category": "Uncategorized", "brand": "Private Label"}
-
-
 def clean_products(raw: DataFrame) -> DataFrame:
     """Clean product table with imputed prices and cost capped at the selling price."""
     df = parsed_products(raw)
-    fills = _PRODUCT_FILLS
-    medians = _median(df, "_cost", "_cost_median").crossJoin(_median(df, "_sell", "_sell_median"))
 
     def filled(c: str) -> Column:
-        value = F.coalesce(F.col(c).cast("decimal(38,10)"), F.col(f"{c}_median").cast("decimal(38,8)"))
+        value = F.coalesce(F.col(c).cast("decimal(38,10)"), _median(df, c).cast("decimal(38,8)"))
         return F.bround(value, 2)
 
-    out = _with_constant(df, medians).select(
-        "product_id", *fills, filled("_cost").alias("_cost2"), filled("_sell").alias("_sell2"))
+    out = df.select(
+        "product_id", *PRODUCT_FILLS, filled("_cost").alias("_cost2"), filled("_sell").alias("_sell2"))
     return out.select(
-        "product_id", *fills,
+        "product_id", *PRODUCT_FILLS,
         F.least(F.col("_cost2"), F.col("_sell2")).cast("double").alias("cost_price"),
         F.col("_sell2").cast("double").alias("selling_price"),
     )
 
 
-def parsed_orders(raw: DataFrame) -> DataFrame:
-    """De-duplicated orders with normalised codes; `_order_date` and `_ship` before imputation."""
+def parsed_orders(raw: DataFrame, date: Callable[[Column], Column] = parse_calendar_date) -> DataFrame:
+    """De-duplicated orders with normalised codes; `_order_date` and `_ship` (read by `date`) before imputation."""
     df = keep_first(raw.withColumn("order_id", trim_all(F.col("order_id"))), "order_id")
     payment = title_form(_text("payment_method"))
     status = title_form(_text("order_status"))
     df = df.select(
         "order_id",
         trim_all(_text("customer_id")).alias("customer_id"),
-        parse_date(_text("order_date")).alias("_order_date"),
-        parse_date(_text("shipment_date")).alias("_ship"),
+        date(_text("order_date")).alias("_order_date"),
+        date(_text("shipment_date")).alias("_ship"),
         F.when(payment == "Pay Pal", F.lit("PayPal")).otherwise(payment).alias("payment_method"),
         F.when(status.isin(*ORDER_STATUSES), status).otherwise(F.lit("Completed")).alias("order_status"),
     )
@@ -143,8 +138,7 @@ def dedup_orders(raw: DataFrame) -> DataFrame:
     """De-duplicated orders with normalised codes and imputed dates, before any
     reference filter and without totals."""
     df = parsed_orders(raw)
-    df = _with_constant(df, _date_median(df, "_order_date", "_order_median"))
-    order_date = F.coalesce(F.col("_order_date"), F.col("_order_median"))
+    order_date = F.coalesce(F.col("_order_date"), _date_median(df, "_order_date"))
     return df.select(
         "order_id", "customer_id",
         order_date.alias("order_date"),
@@ -154,29 +148,36 @@ def dedup_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_order_items(raw: DataFrame, orders_of_known_customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean order lines whose order (of a known customer) and product are known."""
+def parsed_order_items(raw: DataFrame) -> DataFrame:
+    """De-duplicated order lines with clean numbers, before any reference filter."""
     df = raw.select(
         *[trim_all(F.col(c)).alias(c) for c in ("order_item_id", "order_id", "product_id")],
         "quantity", "price_per_unit", "discount", "ingest_seq",
     )
     df = keep_first(df, "order_item_id")
-    quantity = F.coalesce(parse_double(_text("quantity")), F.lit(1.0))
+    quantity = F.coalesce(parse_decimal(_text("quantity")).cast("double"), F.lit(1.0))
     quantity = F.least(F.greatest(quantity, F.lit(1.0)), F.lit(99.0))
     price = F.coalesce(parse_decimal(_text("price_per_unit")), F.lit(0).cast("decimal(38,10)"))
     price = F.bround(F.greatest(price, F.lit(0).cast("decimal(38,10)")), 2)
     discount = F.coalesce(parse_decimal(_text("discount")), F.lit(0).cast("decimal(38,10)"))
     discount = F.bround(F.least(F.greatest(discount, F.lit(0).cast("decimal(38,10)")),
                                 F.lit(0.6).cast("decimal(38,10)")), 2)
-    df = df.select(
+    return df.select(
         "order_item_id", "order_id", "product_id",
         F.floor(quantity).cast("int").alias("quantity"),
         price.cast("double").alias("price_per_unit"),
         discount.cast("double").alias("discount"),
     )
-    df = df.join(orders_of_known_customers.select("order_id"), "order_id", "left_semi")
-    df = df.join(products.select("product_id"), "product_id", "left_semi")
-    return df.select("order_item_id", "order_id", "product_id", "quantity", "price_per_unit", "discount")
+
+
+def lines_of_known_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    return lines.join(products.select("product_id"), "product_id", "left_semi").select(lines.columns)
+
+
+def clean_order_items(raw: DataFrame, orders_of_known_customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean order lines whose order (of a known customer) and product are known."""
+    lines = lines_of_known_products(parsed_order_items(raw), products)
+    return lines.join(orders_of_known_customers.select("order_id"), "order_id", "left_semi").select(lines.columns)
 
 
 def orders_of_known_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -189,15 +190,6 @@ def clean_keys(raw: DataFrame, key: str) -> DataFrame:
     return raw.select(trim_all(F.col(key)).alias(key)).distinct()
 
 
-def known_order_ids(raw_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    """Ids of de-duplicated orders whose customer is known: the key set order lines are
-    filtered by, without the date imputation the full order table needs."""
-    firsts = keep_first(raw_orders.select(trim_all(F.col("order_id")).alias("order_id"),
-                                          trim_all(missing_to_null(F.col("customer_id"))).alias("customer_id"),
-                                          "ingest_seq"), "order_id")
-    return firsts.join(customer_ids, "customer_id", "left_semi").select("order_id")
-
-
 def line_amount(quantity: Column, price: Column, discount: Column) -> Column:
     """Exact `quantity * price * (1 - discount)` as a decimal with four places."""
     return (quantity.cast("decimal(10,0)") * cents(price) * (F.lit(1).cast("decimal(3,2)") - cents(discount)))
@@ -219,11 +211,11 @@ def clean_returns(raw: DataFrame, orders: DataFrame) -> DataFrame:
                     trim_all(F.col("order_id")).alias("order_id"),
                     "return_reason", "return_date", "ingest_seq")
     df = keep_first(df, "return_id").join(orders.select("order_id"), "order_id", "left_semi")
-    last = orders.agg(F.max("order_date").alias("_last_order"))
-    return _with_constant(df, last).select(
+    last = orders.agg(F.max("order_date")).scalar()
+    return df.select(
         "return_id", "order_id",
         F.coalesce(title_form(_text("return_reason")), F.lit("Unknown")).alias("return_reason"),
-        F.coalesce(parse_date(_text("return_date")), F.col("_last_order")).alias("return_date"),
+        F.coalesce(parse_calendar_date(_text("return_date")), last).alias("return_date"),
     )
 
 
@@ -243,7 +235,7 @@ cust_p AS (SELECT customer_id, {t(m("customer_name"))} AS nm, {gender} AS g,
   CASE WHEN try_cast({m("age")} AS DOUBLE) IS NOT NULL
        THEN round_even(least(greatest(try_cast({m("age")} AS DOUBLE), 18), 90), 0) END AS age_d,
   coalesce({t(m("city"))}, 'Unknown') AS city, coalesce({t(m("state"))}, 'Unknown') AS state,
-  coalesce({t(m("country"))}, 'Unknown') AS country, {q.iso_date(m("signup_date"))} AS sd FROM cust_d),
+  coalesce({t(m("country"))}, 'Unknown') AS country, {q.calendar_date(m("signup_date"))} AS sd FROM cust_d),
 customers AS (SELECT customer_id,
   CASE WHEN nm IS NULL OR nm = '' THEN 'Customer ' || customer_id ELSE nm END AS customer_name,
   CASE g WHEN 'Female' THEN 'Female' WHEN 'Male' THEN 'Male' WHEN 'Non-Binary' THEN 'Non-binary'
@@ -267,8 +259,8 @@ products AS (SELECT product_id, product_name, category, sub_category, brand,
   CAST(least(c2, s2) AS DOUBLE) AS cost_price, CAST(s2 AS DOUBLE) AS selling_price FROM prod_f),
 ord_d AS ({first("shop_orders", "order_id",
                  "customer_id, order_date, shipment_date, payment_method, order_status")}),
-ord_p AS (SELECT order_id, {q.trim(m("customer_id"))} AS customer_id, {q.iso_date(m("order_date"))} AS od,
-  {q.iso_date(m("shipment_date"))} AS sd, {t(m("payment_method"))} AS pm, {t(m("order_status"))} AS st FROM ord_d),
+ord_p AS (SELECT order_id, {q.trim(m("customer_id"))} AS customer_id, {q.calendar_date(m("order_date"))} AS od,
+  {q.calendar_date(m("shipment_date"))} AS sd, {t(m("payment_method"))} AS pm, {t(m("order_status"))} AS st FROM ord_d),
 ord_f AS (SELECT order_id, customer_id, coalesce(od, (SELECT {q.median_date("od")} FROM ord_p)) AS order_date, sd,
   CASE WHEN pm = 'Pay Pal' THEN 'PayPal' ELSE pm END AS payment_method,
   CASE WHEN st IN ('Completed', 'Shipped', 'Returned', 'Cancelled') THEN st ELSE 'Completed' END AS order_status
@@ -291,7 +283,7 @@ orders AS (SELECT k.order_id, k.customer_id, k.order_date, k.shipment_date, k.pa
   CAST(t.total AS DOUBLE) AS total_amount FROM ord_k k JOIN ord_tot t ON k.order_id = t.order_id),
 ret_d AS ({first("shop_returns", "return_id", f"{q.trim('order_id')} AS order_id, return_reason, return_date")}),
 returns AS (SELECT return_id, order_id, coalesce({t(m("return_reason"))}, 'Unknown') AS return_reason,
-  coalesce({q.iso_date(m("return_date"))}, (SELECT max(order_date) FROM orders)) AS return_date
+  coalesce({q.calendar_date(m("return_date"))}, (SELECT max(order_date) FROM orders)) AS return_date
   FROM ret_d WHERE order_id IN (SELECT order_id FROM orders))"""
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from basketry.config import AS_OF, VALID_STATUSES
 from basketry.functions.money import cents, money, ratio, round2
 from basketry.operators.kpi import valid_orders
-from basketry.operators.ranking import ntile, quintile, with_dense_rank_desc, with_position
+from basketry.operators.ranking import ntile, quintile_scores, with_dense_rank_desc
+from basketry.sources.scratch import saved
 
 
 def _as_of(as_of: dt.date) -> Column:
@@ -72,21 +73,15 @@ def rfm_scores(orders: DataFrame, valid_statuses=VALID_STATUSES, as_of: dt.date
                keep_history: bool = False) -> DataFrame:
     """Quintile scores for recency, frequency and monetary value of every purchasing customer.
 
-    Each score needs the position of the customer among all customers in one
-    order (value, then customer_id); the three positions are computed one after
-    the other with the distributed `with_position`.
+    The history is computed once and saved; each score then needs only the few
+    customers at the ends of its fifths (see `ranking.quintile_scores`).
     """
-    hist = customer_history(orders, valid_statuses, as_of)
-    n = hist.agg(F.count(F.lit(1)).alias("_n"))
-    df = with_position(hist, [F.col("recency"), F.col("customer_id")], "_pr")
-    df = with_position(df, [F.col("frequency"), F.col("customer_id")], "_pf")
-    df = with_position(df, [F.col("revenue_exact"), F.col("customer_id")], "_pm")
-    df = df.crossJoin(F.broadcast(n))
-    scored = df.select(
+    hist = saved(customer_history(orders, valid_statuses, as_of))
+    scored = hist.select(
         "*",
-        (F.lit(6) - quintile(F.col("_pr"), F.col("_n"))).cast("int").alias("recency_score"),
-        quintile(F.col("_pf"), F.col("_n")).alias("frequency_score"),
-        quintile(F.col("_pm"), F.col("_n")).alias("monetary_score"),
+        (F.lit(6) - quintile_scores(hist, "recency", "customer_id")).cast("int").alias("recency_score"),
+        quintile_scores(hist, "frequency", "customer_id").alias("frequency_score"),
+        quintile_scores(hist, "revenue_exact", "customer_id").alias("monetary_score"),
     ).withColumn("rfm_score", F.concat(
         F.col("recency_score").cast("string"), F.col("frequency_score").cast("string"),
         F.col("monetary_score").cast("string")))

@@ -1,40 +1,42 @@
-"""Ranks over all customers without a single-partition window.
+"""Ranks over all customers or products without a single-partition window.
 
 A window with no PARTITION BY moves every row into one task. Here the rows are
-range-partitioned on the sort key and sorted inside each partition; the result
-is checkpointed (reliably, to the session's checkpoint folder) so the partition
-layout is fixed, then each partition's row count gives its starting offset. The
-offsets table has one row per partition, a size set by configuration, not data,
-so it is broadcast. A row's position = offset of its partition + its place in it.
+range-partitioned on the sort key, sorted inside each partition and written with
+their partition and place to the session's shared folder. Each partition's row
+count then gives its starting offset: position = offset + place. The offsets
+table has one row per partition, a size set by configuration, not data, so it is
+broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.sources.scratch import saved, shared_folder
+
 _ID_SHIFT = 1 << 33  # monotonically_increasing_id = partition index << 33 | record number
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Uses the folder the cluster configures (`spark.checkpoint.dir`); when none is
-    set, a `checkpoints` folder under the catalog warehouse, which lives on the
-    same shared storage as managed tables.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir()
 
+def _placed(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """`df` dealt by ranges of `order` and sorted, with its partition and 0-based place there as columns."""
+    dealt = df.repartitionByRange(num_partitions or _partitions(df), *order).sortWithinPartitions(*order)
+    part = F.spark_partition_id()
+    return dealt.select("*", part.alias("_part"), (
+        F.monotonically_increasing_id() - part.cast("bigint") * F.lit(_ID_SHIFT)).alias("_local"))
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _with_offsets(placed: DataFrame, name: str) -> DataFrame:
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part", "inner")
+            .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
+            .drop("_part", "_local", "_offset"))
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
@@ -43,38 +45,50 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
 
     `order` must be unique over the rows (add the primary key as the last term).
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = num_partitions or _partitions(df)
-    frozen = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = frozen.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.col("_part").cast("bigint") * F.lit(_ID_SHIFT))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part", "inner")
-            .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
-            .drop("_part", "_local", "_offset"))
+    return _with_offsets(saved(_placed(df, order, num_partitions)), name)
+
+
+def rows_at(df: DataFrame, order: list[Column], positions: list[int]) -> list:
+    """The rows at a few 1-based `positions` of the total order `order`, in that order.
+
+    Only these rows reach the driver; the sorted copy is removed again.
+    """
+    with shared_folder(df.sparkSession) as path:
+        _placed(df, order, None).write.parquet(f"{path}/sorted")
+        placed = df.sparkSession.read.parquet(f"{path}/sorted")
+        found = _with_offsets(placed, "_position").where(F.col("_position").isin(positions)).collect()
+    by_position = {row["_position"]: row for row in found}
+    return [by_position[p] for p in positions]
 
 
 def with_dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the dense rank of `value` (1 = largest) over all rows.
+    """Add the dense rank of `value` (1 = largest, never negative) over all rows.
 
-    Distinct values are ranked with `with_position` and joined back on the value.
-    A value shared by very many rows is one key of that join; adaptive execution
-    splits such a skewed partition (or broadcasts the value table when small).
+    Distinct positive values are ranked with `with_position` and joined back on the
+    value. Rows with value 0, often very many, share the rank after them without a join.
     """
-    values = df.select(value).distinct()
-    ranked = with_position(values, [F.col(value).desc()], name)
-    return df.join(ranked, value, "inner")
+    df = saved(df)
+    ranks = with_position(df.where(F.col(value) > 0).select(value).distinct(), [F.col(value).desc()], name)
+    last = ranks.count() + 1
+    return df.join(ranks, value, "inner").select(*df.columns, name).unionByName(
+        df.where(F.col(value) == 0).withColumn(name, F.lit(last).cast("bigint")))
 
 
-def quintile(position: Column, n: Column) -> Column:
-    """Score 1..5 of a 1-based position among n: max(1, ceil(5 (rn - 1) / (n - 1))); 3 when n = 1."""
-    q = F.greatest(F.lit(1), F.ceil(F.try_divide((position - 1) * 5, n - 1)))
-    return F.when(n == 1, F.lit(3)).otherwise(q).cast("int")
+def quintile_scores(df: DataFrame, value: str, key: str) -> Column:
+    """Score 1..5 of every row of `df` by its position among all n rows in the order (`value`, `key`):
+    max(1, ceil(5 (position - 1) / (n - 1))), or 3 for a single row.
+
+    A score ends at a known position, so the four rows at these positions decide all scores.
+    """
+    n = df.count()
+    if n < 2:
+        return F.lit(3)
+    ends = rows_at(df.select(value, key), [F.col(value), F.col(key)], [s * (n - 1) // 5 + 1 for s in range(1, 5)])
+    score = F.lit(1)
+    for end in ends:
+        beyond = (F.col(value) > F.lit(end[value])) | ((F.col(value) == F.lit(end[value])) & (F.col(key) > F.lit(end[key])))
+        score = score + beyond.cast("int")
+    return score
 
 
 def ntile(position: Column, n: Column, buckets: int) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.functions.parse import parse_date
 from basketry.operators import (approx, basket, cohorts, customers, facts, forecast, geography, insights, kpi,
                                 measures, products, quality)
 from basketry.plans.shop import Shop
@@ -340,9 +341,9 @@ def dq_profile(spark: SparkSession, extracts: str) -> DataFrame:
 def approx_imputation_medians(spark: SparkSession, extracts: str) -> DataFrame:
     from basketry.operators import cleaning
     raw = _raw(spark, extracts)
-    return approx.approx_imputation_medians(cleaning.parsed_customers(raw["customers"]),
+    return approx.approx_imputation_medians(cleaning.parsed_customers(raw["customers"], parse_date),
                                             cleaning.parsed_products(raw["products"]),
-                                            cleaning.parsed_orders(raw["orders"]))
+                                            cleaning.parsed_orders(raw["orders"], parse_date))
 
 
 def approx_monthly_customers(spark: SparkSession, extracts: str) -> DataFrame:

@@ -55,21 +55,24 @@ class Shop:
 
     @cached_property
     def orders_known(self) -> DataFrame:
+        """Orders of known customers; those without a clean line are still there."""
         return cleaning.orders_of_known_customers(self.orders_dedup,
                                                   cleaning.clean_keys(self.raw["customers"], "customer_id"))
 
+    @cached_property
+    def lines_known(self) -> DataFrame:
+        """Order lines of known products; those of unknown orders are still there."""
+        return cleaning.lines_of_known_products(cleaning.parsed_order_items(self.raw["order_items"]),
+                                                cleaning.clean_keys(self.raw["products"], "product_id"))
+
     @cached_property
     def order_items(self) -> DataFrame:
-        if not self.raw:
-            raise ValueError("order lines of a shop built from clean tables are given, not derived")
-        customer_ids = cleaning.clean_keys(self.raw["customers"], "customer_id")
-        product_ids = cleaning.clean_keys(self.raw["products"], "product_id")
-        order_ids = cleaning.known_order_ids(self.raw["orders"], customer_ids)
-        return cleaning.clean_order_items(self.raw["order_items"], order_ids, product_ids)
+        return self.lines_known.join(self.orders_known.select("order_id"), "order_id", "left_semi").select(
+            self.lines_known.columns)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.orders_known, self.order_items)
+        return cleaning.clean_orders(self.orders_known, self.lines_known)
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -86,7 +89,14 @@ class Shop:
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return facts.sales_lines(self.order_items, self.orders, self.products)
+        """Clean lines with their order and product.
+
+        Every clean line belongs to a kept order, so raw lines join the known orders
+        directly and are read once; order totals aren't needed.
+        """
+        if not self.raw:
+            return facts.sales_lines(self.order_items, self.orders, self.products)
+        return facts.sales_lines(self.lines_known, self.orders_known, self.products)
 
     @cached_property
     def valid_lines(self) -> DataFrame:

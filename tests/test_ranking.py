@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketry.operators.ranking import ntile, quintile, with_dense_rank_desc, with_position
+from basketry.operators.ranking import ntile, quintile_scores, with_dense_rank_desc, with_position
 
 
 def _values(n, seed=7, distinct=5):
@@ -53,8 +53,9 @@ def _qcut_scores(n):
 
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 6, 7, 11, 1001])
 def test_quintile_matches_equal_frequency_bins(spark, n):
-    df = spark.range(1, n + 1).select(F.col("id").alias("pos"), F.lit(n).cast("bigint").alias("n"))
-    got = [r.q for r in df.select(quintile(F.col("pos"), F.col("n")).alias("q")).orderBy("pos").collect()]
+    # values repeat, so the key decides within them
+    df = spark.range(1, n + 1).select((F.col("id") / 4).cast("int").alias("v"), F.format_string("K%05d", "id").alias("key"))
+    got = [r.q for r in df.select("v", "key", quintile_scores(df, "v", "key").alias("q")).orderBy("v", "key").collect()]
     assert got == _qcut_scores(n)
     assert max(got.count(k) for k in set(got)) <= math.ceil(n / 5) + 1
 
