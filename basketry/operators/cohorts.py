@@ -61,7 +61,7 @@ def month_one_retention(long: DataFrame) -> DataFrame:
     one = long.where(F.col("cohort_index") == 1).select("cohort_month", "retention_pct")
     joined = cohorts.join(one, "cohort_month", "left")
     return joined.agg(
-        round2(F.coalesce(F.avg(F.coalesce(F.col("retention_pct"), F.lit(0.0))), F.lit(0.0)))
+        F.coalesce(F.avg(F.coalesce(F.col("retention_pct"), F.lit(0.0))), F.lit(0.0))
         .alias("month_one_retention_pct"),
         F.count(F.lit(1)).cast("bigint").alias("cohorts"))
 
@@ -103,8 +103,7 @@ COHORT_COUNTS_SQL = _cohort_sql("SELECT * FROM counts")
 COHORT_RETENTION_LONG_SQL = _cohort_sql("SELECT * FROM long")
 MONTH_ONE_RETENTION_SQL = _cohort_sql("""
 , c AS (SELECT DISTINCT cohort_month FROM long)
-SELECT round(CAST(coalesce(avg(coalesce(l.retention_pct, 0)), 0) AS DECIMAL(38,8)), 2)::DOUBLE
-  AS month_one_retention_pct, count(*) AS cohorts
+SELECT coalesce(avg(coalesce(l.retention_pct, 0)), 0) AS month_one_retention_pct, count(*) AS cohorts
 FROM c LEFT JOIN (SELECT * FROM long WHERE cohort_index = 1) l ON c.cohort_month = l.cohort_month""")
 COHORT_RETENTION_BY_SEGMENT_SQL = _cohort_sql("""
 , sc AS (SELECT s.customer_segment, a.cohort_month, a.cohort_index, count(*) AS customers

@@ -138,6 +138,11 @@ def churn_scores(segments: DataFrame, n: int = 20) -> DataFrame:
         "monetary", "churn_score", F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"))
 
 
+def churn_score_flags(segments: DataFrame, red_above: float = 70.0) -> DataFrame:
+    """Churn score of every purchasing customer and whether reports mark it red."""
+    return segments.select("customer_id", "churn_score", (F.col("churn_score") > red_above).alias("is_red"))
+
+
 def rfm_segment_summary(segments_exact: DataFrame) -> DataFrame:
     """Per segment: size, revenue, mean R/F/M, at-risk customers and revenue share."""
     per = segments_exact.groupBy("customer_segment").agg(

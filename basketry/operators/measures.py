@@ -112,6 +112,58 @@ def measures_by_category(lines: DataFrame, valid_statuses=VALID_STATUSES) -> Dat
         F.col("sales_line_discount").cast("double"), F.col("valid_orders").cast("bigint"))
 
 
+# What reports can be sliced by: columns of the sales lines with place, segment and churn status of their customer.
+SLICERS = ["country", "state", "city", "category", "sub_category", "brand", "payment_method", "order_status",
+           "customer_segment", "churn_status", "order_month"]
+
+
+def sliceable_lines(lines: DataFrame, customers: DataFrame, segments: DataFrame, returns: DataFrame) -> DataFrame:
+    """Sales lines with every slicer as text, and whether their order was returned."""
+    people = customers.select("customer_id", "country", "state", "city").join(
+        segments.select("customer_id", "customer_segment", "churn_status"), "customer_id", "left")
+    returned = returns.select("order_id").distinct().withColumn("returned", F.lit(True))
+    return (lines.join(people, "customer_id").join(returned, "order_id", "left")
+            .withColumn("order_month", F.date_format("order_month", "yyyy-MM")))
+
+
+def measures_by(lines: DataFrame, *keys: str, valid_statuses=VALID_STATUSES) -> DataFrame:
+    """Report measures for every combination of `keys` among `sliceable_lines`, which may be filtered before.
+
+    Lines are summed per order, then per customer, then per key, so nothing distinct has to be counted and an
+    account with very many orders is one row in the last step.
+    """
+    is_valid = F.col("order_status").isin(*valid_statuses)
+    sums = {"gross_revenue": exact(F.col("gross_line_amount")), "net_line_revenue": exact(F.col("net_line_amount")),
+            "gross_profit": exact(F.col("gross_profit")), "sales_line_revenue": F.when(is_valid, exact(F.col("net_line_amount"))),
+            "sales_line_units": F.when(is_valid, F.col("quantity")), "sales_line_discount": F.when(is_valid, exact(F.col("discount_amount"))),
+            "discounts": F.when(is_valid, cents(F.col("discount"))), "valid_lines": is_valid.cast("int")}
+    add_up = [F.sum(c).alias(c) for c in sums]
+    orders = lines.groupBy(*keys, "customer_id", "order_id").agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()],
+        F.max(is_valid.cast("int")).alias("valid"), F.count("returned").alias("returned"))
+    buyers = orders.groupBy(*keys, "customer_id").agg(
+        *add_up, F.count(F.lit(1)).alias("all_orders"), F.sum("valid").alias("orders"),
+        F.count_if(F.col("returned") > 0).alias("returned_orders"))
+    total = buyers.groupBy(*keys).agg(
+        *add_up, *[F.sum(c).alias(c) for c in ("all_orders", "orders", "returned_orders")],
+        F.count_if(F.col("orders") > 0).alias("customers"), F.count_if(F.col("orders") > 1).alias("repeat_customers"))
+    number = lambda c, kind="double": F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    return total.select(
+        *keys, number("gross_revenue"), number("net_line_revenue"), number("gross_profit"), number("returned_orders", "bigint"),
+        ratio(F.col("returned_orders"), F.col("all_orders")).alias("return_rate"),
+        number("sales_line_revenue"), number("sales_line_units", "bigint"), number("sales_line_discount"),
+        ratio(F.col("discounts"), F.col("valid_lines")).alias("average_discount"), number("orders", "bigint"), "customers",
+        ratio(F.col("sales_line_revenue"), F.col("orders")).alias("average_order_value"), "repeat_customers",
+        ratio(F.col("repeat_customers"), F.col("customers")).alias("repeat_customer_rate"))
+
+
+def measures_by_slicer(lines: DataFrame, valid_statuses=VALID_STATUSES) -> DataFrame:
+    """`measures_by` for every value of every slicer, one after the other: (slicer, slicer_value, ...)."""
+    pairs = F.array(*[F.struct(F.lit(s).alias("slicer"), F.col(s).alias("slicer_value")) for s in SLICERS])
+    each = lines.select("*", F.explode(pairs).alias("_by")).select("*", "_by.slicer", "_by.slicer_value")
+    return measures_by(each, "slicer", "slicer_value", valid_statuses=valid_statuses)
+
+
 def product_revenue_rank(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Dense rank of every catalog product by net line revenue of all statuses (window over
     the catalog, whose size does not grow with order volume)."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.config import VALID_STATUSES
 from basketry.functions.money import exact, money, ratio, round2
 from basketry.operators.cleaning import CLEAN_TABLES_SQL
 from basketry.functions import sqltext as q
@@ -82,6 +83,31 @@ def product_summary(valid_lines: DataFrame) -> DataFrame:
     return product_performance(valid_lines).drop("_revenue", "_profit")
 
 
+def revenue_by_brand(valid_lines: DataFrame) -> DataFrame:
+    """Valid revenue, gross profit and units per brand, unrounded."""
+    return valid_lines.groupBy("brand").agg(
+        F.sum(_net()).cast("double").alias("revenue"), F.sum(_profit()).cast("double").alias("gross_profit"),
+        F.sum("quantity").cast("bigint").alias("units_sold"))
+
+
+def return_reasons(returns: DataFrame, lines: DataFrame, valid_statuses=VALID_STATUSES) -> DataFrame:
+    """Returned orders per return reason and category, and their share of the category's orders.
+
+    A return concerns its whole order, so it counts once in every category of the order.
+    """
+    valid = F.col("order_status").isin(*valid_statuses)
+    bought = lines.select("order_id", "category", valid.alias("valid")).distinct()
+    totals = bought.groupBy("category").agg(F.count(F.lit(1)).alias("orders"), F.count_if("valid").alias("valid_orders"))
+    # One row per returned order first, so that only counts are left to add up.
+    per_order = returns.groupBy("return_reason", "order_id").agg(F.count_distinct("return_id").alias("returns"))
+    counts = per_order.join(bought, "order_id").groupBy("return_reason", "category").agg(
+        F.sum("returns").alias("returns"), F.count(F.lit(1)).alias("returned_orders"), F.count_if("valid").alias("valid_returned"))
+    return counts.join(totals, F.equal_null(counts.category, totals.category)).select(
+        "return_reason", counts.category, "returns", "returned_orders",
+        ratio(F.col("returned_orders"), F.col("orders")).alias("return_rate"),
+        ratio(F.col("valid_returned"), F.col("valid_orders")).alias("valid_return_rate"))
+
+
 def vw_product_performance(products: DataFrame, valid_lines: DataFrame) -> DataFrame:
     """Every catalog product with valid units, revenue, profit and margin (zero when unsold)."""
     sums = valid_lines.groupBy("product_id").agg(

@@ -1,8 +1,9 @@
 """Every analysis as a function of (spark, folder of the raw extracts).
 
 Each function cleans the extracts lazily (see `Shop`) and returns the result
-DataFrame without running it, so callers decide whether to show, collect or
-write it.
+DataFrame. Tables and facts that other jobs use are written to a new folder and
+returned as read from there (`jobs.job_folder`); ranks, exports and whole jobs run
+when they are called; everything else runs when its result is used.
 """
 
 from __future__ import annotations
@@ -10,39 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.parse import parse_date
-from basketry.operators import (approx, basket, cohorts, customers, facts, forecast, geography, insights, kpi,
+from basketry.operators import (approx, basket, cleaning, cohorts, customers, facts, forecast, geography, insights, kpi,
                                 measures, products, quality)
+from basketry.plans import jobs
 from basketry.plans.shop import Shop
+from basketry.sources.datasets import write_dataset
+from basketry.sources.scratch import saved
 
 
 def _shop(spark: SparkSession, extracts: str) -> Shop:
     return Shop.from_extracts(spark, extracts)
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """`df` as a dataset of its own, read back."""
+    path = f"{jobs.job_folder(spark, 'tables')}/{name}"
+    write_dataset(df, path, fmt)
+    return spark.read.schema(df.schema).format(fmt).load(path)
+
+
 # cleaning ------------------------------------------------------------------------------
 def clean_customers(spark: SparkSession, extracts: str) -> DataFrame:
-    return _shop(spark, extracts).customers
+    return _written(spark, _shop(spark, extracts).customers, "clean_customers")
 
 
 def clean_products(spark: SparkSession, extracts: str) -> DataFrame:
-    return _shop(spark, extracts).products
+    return _written(spark, _shop(spark, extracts).products, "clean_products")
 
 
 def clean_orders(spark: SparkSession, extracts: str) -> DataFrame:
-    return _shop(spark, extracts).orders
+    return _written(spark, _shop(spark, extracts).orders, "clean_orders")
 
 
 def clean_order_items(spark: SparkSession, extracts: str) -> DataFrame:
-    return _shop(spark, extracts).order_items
+    return _written(spark, _shop(spark, extracts).order_items, "clean_order_items")
 
 
 def clean_returns(spark: SparkSession, extracts: str) -> DataFrame:
-    return _shop(spark, extracts).returns
+    return _written(spark, _shop(spark, extracts).returns, "clean_returns")
 
 
 # facts ---------------------------------------------------------------------------------
 def sales_lines(spark: SparkSession, extracts: str) -> DataFrame:
-    return _shop(spark, extracts).sales_lines
+    return _written(spark, _shop(spark, extracts).sales_lines, "sales_lines")
 
 
 def vw_sales_lines(spark: SparkSession, extracts: str) -> DataFrame:
@@ -50,7 +61,7 @@ def vw_sales_lines(spark: SparkSession, extracts: str) -> DataFrame:
 
 
 def calendar(spark: SparkSession, extracts: str) -> DataFrame:
-    return facts.calendar(_shop(spark, extracts).orders)
+    return _written(spark, facts.calendar(_shop(spark, extracts).orders), "calendar")
 
 
 # KPIs and trends -----------------------------------------------------------------------
@@ -156,6 +167,19 @@ def market_basket_pairs(spark: SparkSession, extracts: str) -> DataFrame:
     return basket.market_basket_pairs(_shop(spark, extracts).valid_lines)
 
 
+def basket_affinity(spark: SparkSession, extracts: str) -> DataFrame:
+    return basket.basket_affinity(_shop(spark, extracts).valid_lines)
+
+
+def revenue_by_brand(spark: SparkSession, extracts: str) -> DataFrame:
+    return products.revenue_by_brand(_shop(spark, extracts).valid_lines)
+
+
+def return_reasons(spark: SparkSession, extracts: str) -> DataFrame:
+    shop = _shop(spark, extracts)
+    return products.return_reasons(shop.returns, shop.sales_lines, shop.valid_statuses)
+
+
 # geography -----------------------------------------------------------------------------
 def geographic_performance(spark: SparkSession, extracts: str) -> DataFrame:
     shop = _shop(spark, extracts)
@@ -197,13 +221,17 @@ def _segments(shop: Shop, exact_monetary: bool = False) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, extracts: str) -> DataFrame:
-    return _segments(_shop(spark, extracts))
+    return _written(spark, _segments(_shop(spark, extracts)), "rfm_segments")
 
 
 def churn_scores(spark: SparkSession, extracts: str) -> DataFrame:
     return customers.churn_scores(_segments(_shop(spark, extracts)))
 
 
+def churn_score_flags(spark: SparkSession, extracts: str) -> DataFrame:
+    return customers.churn_score_flags(_segments(_shop(spark, extracts)))
+
+
 def rfm_segment_summary(spark: SparkSession, extracts: str) -> DataFrame:
     return customers.rfm_segment_summary(_segments(_shop(spark, extracts), exact_monetary=True))
 
@@ -248,7 +276,7 @@ def cohort_retention_long(spark: SparkSession, extracts: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, extracts: str) -> DataFrame:
-    counts = cohort_counts(spark, extracts)
+    counts = saved(cohort_counts(spark, extracts))  # one row per cohort and month
     max_index = counts.agg({"cohort_index": "max"}).first()[0] or 0
     return cohorts.cohort_retention(cohorts.cohort_retention_long(counts), max_index)
 
@@ -279,6 +307,12 @@ def measures_by_category(spark: SparkSession, extracts: str) -> DataFrame:
     return measures.measures_by_category(shop.sales_lines, shop.valid_statuses)
 
 
+def measures_by_slicer(spark: SparkSession, extracts: str) -> DataFrame:
+    shop = _shop(spark, extracts)
+    lines = measures.sliceable_lines(shop.sales_lines, shop.customers, _segments(shop), shop.returns)
+    return measures.measures_by_slicer(lines, shop.valid_statuses)
+
+
 def product_revenue_rank(spark: SparkSession, extracts: str) -> DataFrame:
     shop = _shop(spark, extracts)
     return measures.product_revenue_rank(shop.products, shop.sales_lines)
@@ -295,13 +329,13 @@ def business_insights(spark: SparkSession, extracts: str) -> DataFrame:
     # One shop for all six findings, so their shared cleaning sub-plans run once.
     shop = _shop(spark, extracts)
     counts = cohorts.cohort_counts(shop.orders, shop.valid_statuses)
-    return insights.business_insights(
+    return _written(spark, insights.business_insights(
         customers.rfm_segment_summary(_segments(shop, exact_monetary=True)),
         kpi.monthly_revenue(shop.orders, shop.valid_statuses),
         products.category_profit(shop.valid_lines),
         products.discount_analysis(shop.valid_lines),
         geography.geographic_performance(shop.customers, shop.orders, shop.valid_statuses),
-        cohorts.month_one_retention(cohorts.cohort_retention_long(counts)))
+        cohorts.month_one_retention(cohorts.cohort_retention_long(counts))), "business_insights", "json")
 
 
 # data quality --------------------------------------------------------------------------
@@ -337,9 +371,12 @@ def dq_profile(spark: SparkSession, extracts: str) -> DataFrame:
     return quality.dq_profile(_shop(spark, extracts).clean_tables())
 
 
+def rejected_rows(spark: SparkSession, extracts: str) -> DataFrame:
+    return jobs.rejected_rows(spark, _shop(spark, extracts), jobs.job_folder(spark, "rejected"))
+
+
 # approximate aggregates ----------------------------------------------------------------
 def approx_imputation_medians(spark: SparkSession, extracts: str) -> DataFrame:
-    from basketry.operators import cleaning
     raw = _raw(spark, extracts)
     return approx.approx_imputation_medians(cleaning.parsed_customers(raw["customers"], parse_date),
                                             cleaning.parsed_products(raw["products"]),
@@ -351,47 +388,48 @@ def approx_monthly_customers(spark: SparkSession, extracts: str) -> DataFrame:
     return approx.approx_monthly_customers(shop.orders, shop.valid_statuses)
 
 
-# whole jobs (outputs under `jobs.output_root`) --------------------------------------------
-def _cleaned(spark: SparkSession, extracts: str) -> str:
-    from basketry.plans import jobs
-    out = jobs.output_root(spark, extracts, "clean")
-    jobs.clean_raw_tables(spark, extracts, out)
-    return out
+# whole jobs, each with a folder of its own -------------------------------------------------
+def _cleaned(spark: SparkSession, extracts: str, job: str) -> tuple[str, dict[str, DataFrame]]:
+    """A new folder for `job` and the clean tables written to it."""
+    out = jobs.job_folder(spark, job)
+    jobs.clean_raw_tables(spark, extracts, f"{out}/clean")
+    return out, jobs.read_clean_tables(spark, f"{out}/clean")
+
+
+def _database(out: str) -> str:
+    return "shop_" + out.rsplit("/", 1)[-1]
 
 
 def clean_raw_tables(spark: SparkSession, extracts: str) -> DataFrame:
-    from basketry.plans import jobs
-    return jobs.clean_raw_tables(spark, extracts, jobs.output_root(spark, extracts, "clean"))
+    return jobs.clean_raw_tables(spark, extracts, jobs.job_folder(spark, "clean"))
 
 
 def load_relational_store(spark: SparkSession, extracts: str) -> DataFrame:
-    from basketry.plans import jobs
-    out = _cleaned(spark, extracts)
-    database = "shop_" + out.rstrip("/").rsplit("/", 1)[-1]
-    return jobs.load_relational_store(spark, jobs.read_clean_tables(spark, out), database)
+    out, tables = _cleaned(spark, extracts, "store")
+    return jobs.load_relational_store(spark, tables, _database(out))
+
+
+def load_analysis_views(spark: SparkSession, extracts: str) -> DataFrame:
+    out, tables = _cleaned(spark, extracts, "store")
+    jobs.load_relational_store(spark, tables, _database(out))
+    return jobs.load_analysis_views(spark, _database(out))
 
 
 def run_sql_analysis(spark: SparkSession, extracts: str) -> DataFrame:
-    from basketry.plans import jobs
-    out = _cleaned(spark, extracts)
-    return jobs.run_sql_analysis(spark, jobs.read_clean_tables(spark, out),
-                                 jobs.output_root(spark, extracts, "sql_analysis"))
+    out, tables = _cleaned(spark, extracts, "sql_analysis")
+    return jobs.run_sql_analysis(spark, tables, f"{out}/results")
 
 
 def star_schema_export(spark: SparkSession, extracts: str) -> DataFrame:
-    from basketry.plans import jobs
-    shop = Shop.from_clean(spark, jobs.read_clean_tables(spark, _cleaned(spark, extracts)))
-    return jobs.star_schema_export(spark, shop, jobs.output_root(spark, extracts, "star_schema"))
+    out, tables = _cleaned(spark, extracts, "star_schema")
+    return jobs.star_schema_export(spark, Shop.from_clean(spark, tables), f"{out}/star_schema")
 
 
 def analytics_export(spark: SparkSession, extracts: str) -> DataFrame:
-    from basketry.plans import jobs
-    shop = Shop.from_clean(spark, jobs.read_clean_tables(spark, _cleaned(spark, extracts)))
-    return jobs.analytics_export(spark, shop, jobs.output_root(spark, extracts, "analytics"))
+    out, tables = _cleaned(spark, extracts, "analytics")
+    return jobs.analytics_export(spark, Shop.from_clean(spark, tables), f"{out}/analytics")
 
 
 def end_to_end_refresh(spark: SparkSession, extracts: str) -> DataFrame:
-    from basketry.plans import jobs
-    out = jobs.output_root(spark, extracts, "refresh")
-    database = "shop_refresh_" + out.rstrip("/").rsplit("/", 1)[-1]
-    return jobs.end_to_end_refresh(spark, extracts, out, database)
+    out = jobs.job_folder(spark, "refresh")
+    return jobs.end_to_end_refresh(spark, extracts, out, _database(out))

@@ -1,14 +1,17 @@
 """Whole jobs: cleaning, loading the catalog, the SQL analyses, exports, and a resumable refresh.
 
-Every job overwrites its outputs, so a rerun after a stop gives the same
-datasets. Stages hand over through written tables, which both cuts lineage and
+Every job writes to the folder it is given and overwrites its outputs there, so a
+rerun after a stop gives the same datasets; `job_folder` gives jobs that may run at
+the same time a folder each. Stages hand over through written tables, which both cuts lineage and
 lets a later stage read the smaller, already clean data.
 """
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +19,14 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from basketry.config import AS_OF, PRIMARY_KEYS, TABLE_ORDER
+from basketry.functions.money import cents
+from basketry.functions.text import trim_all
 from basketry.operators import cleaning, cohorts, customers, facts, forecast, geography, insights, kpi, products
 from basketry.operators import basket, quality
 from basketry.plans.shop import Shop
 from basketry.sources.datasets import write_dataset
 from basketry.sources.extracts import read_extracts
+from basketry.sources.scratch import shared_folder
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -40,17 +46,12 @@ FOREIGN_KEYS = [
 ]
 
 
-def output_root(spark: SparkSession, extracts: str, job: str) -> str:
-    """Default output folder of `job` run on the extracts in `extracts`.
-
-    `basketry.output.dir` when the session sets it, else a folder under the
-    catalog warehouse; one sub-folder per input so runs on different inputs do
-    not overwrite each other.
-    """
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of `job`: under `basketry.output.dir` when the
+    session sets it, else under the catalog warehouse."""
     base = spark.conf.get("basketry.output.dir", None) or (
         spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/basketry")
-    tag = hashlib.sha1(extracts.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{job}/{tag}"
+    return f"{base.rstrip('/')}/{job}/{uuid4().hex}"
 
 
 def _write_read(spark: SparkSession, df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
@@ -92,6 +93,17 @@ def read_clean_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return {t: spark.read.parquet(f"{out}/{t}") for t in TABLE_ORDER}
 
 
+def rejected_rows(spark: SparkSession, shop: Shop, out: str) -> DataFrame:
+    """Write the raw rows that cleaning drops, with all their columns and the reason, to `out/<table>`;
+    returns table_name, ingest_seq, key_value and reason of them all."""
+    parts = []
+    for table, rows in quality.rejected_rows(shop).items():
+        written = _write_read(spark, rows, f"{out}/{table}")
+        parts.append(written.select(F.lit(table).alias("table_name"), "ingest_seq",
+                                    trim_all(F.col(PRIMARY_KEYS[table])).alias("key_value"), "reason"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # loading -------------------------------------------------------------------------------
 def load_relational_store(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> DataFrame:
     """Write the clean tables as managed catalog tables `database.<table>`, parents first,
@@ -124,11 +136,29 @@ def load_relational_store(spark: SparkSession, tables: dict[str, DataFrame], dat
     return out
 
 
+def load_analysis_views(spark: SparkSession, database: str) -> DataFrame:
+    """Create the views of `sql/views` over the loaded tables of `database`; returns (view_name, rows).
+
+    Views hold no data: after tables are loaded anew they show it, and creating them again replaces them.
+    """
+    counts = []
+    for file in sorted((SQL_DIR / "views").glob("*.sql")):
+        text = file.read_text().replace("${db}", f"`{database}`").replace("${as_of}", AS_OF.isoformat())
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{file.stem}` AS {text}")
+        counts.append(spark.table(f"`{database}`.`{file.stem}`").agg(
+            F.lit(file.stem).alias("view_name"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # SQL analyses --------------------------------------------------------------------------
 def sql_text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().replace("${as_of}", AS_OF.isoformat())
 
 
+# Views are found by name while a query is analysed, so only one thread at a time may name its tables.
+_NAMING = Lock()
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Temporary views customers, products, orders, order_items, returns, plus the shared
     valid_lines and history views the analyses read."""
@@ -140,8 +170,9 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
 
 def sql_analyses(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten named SQL analyses over the given clean tables, as DataFrames."""
-    register_views(spark, tables)
-    return {name: spark.sql(sql_text(name)) for name in SQL_ANALYSES}
+    with _NAMING:
+        register_views(spark, tables)
+        return {name: spark.sql(sql_text(name)) for name in SQL_ANALYSES}
 
 
 def run_sql_analysis(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
@@ -149,7 +180,7 @@ def run_sql_analysis(spark: SparkSession, tables: dict[str, DataFrame], out: str
     results = sql_analyses(spark, tables)
     counts = []
     for name, df in results.items():
-        written = _write_read(spark, df.coalesce(1), f"{out}/{name}")
+        written = _write_read(spark, df, f"{out}/{name}")
         counts.append(written.agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).cast("bigint").alias("rows")))
     result = counts[0]
     for c in counts[1:]:
@@ -172,10 +203,8 @@ def _export(spark: SparkSession, datasets: dict[str, DataFrame], out: str, fmt:
     return result
 
 
-def star_schema_datasets(spark: SparkSession, shop: Shop, out: str) -> dict[str, DataFrame]:
-    """The fourteen reporting datasets. The line fact is written first and read back,
-    so the analyses built on it scan the written fact instead of recomputing joins."""
-    lines = _write_read(spark, shop.sales_lines, f"{out}/fact_sales_lines")
+def star_schema_datasets(shop: Shop, lines: DataFrame) -> dict[str, DataFrame]:
+    """The fourteen reporting datasets; `lines` is the sales-line fact as written, which several of them scan."""
     valid_lines = lines.where(F.col("order_status").isin(*shop.valid_statuses))
     counts = cohorts.cohort_counts(shop.orders, shop.valid_statuses)
     max_index = counts.agg(F.max("cohort_index")).first()[0] or 0
@@ -200,22 +229,17 @@ def star_schema_datasets(spark: SparkSession, shop: Shop, out: str) -> dict[str,
 
 def star_schema_export(spark: SparkSession, shop: Shop, out: str, fmt: str = "parquet") -> DataFrame:
     """Write the fourteen star-schema datasets to `out/<name>`; returns (table_name, rows)."""
-    datasets = star_schema_datasets(spark, shop, out)
-    if fmt == "parquet":
-        datasets.pop("fact_sales_lines")
-        written = _export(spark, datasets, out, fmt)
-        lines = spark.read.parquet(f"{out}/fact_sales_lines").agg(
-            F.lit("fact_sales_lines").alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows"))
-        return written.unionByName(lines)
-    return _export(spark, datasets, out, fmt)
+    with shared_folder(spark) as work:
+        lines = _write_read(spark, shop.sales_lines, f"{work}/lines")
+        return _export(spark, star_schema_datasets(shop, lines), out, fmt)
 
 
 def analytics_export(spark: SparkSession, shop: Shop, out: str) -> DataFrame:
     """All analytics tables, the star schema and the insights records (JSON) in one run."""
     star = star_schema_export(spark, shop, f"{out}/star_schema")
     monthly = spark.read.parquet(f"{out}/star_schema/monthly_revenue")
-    segments = customers.rfm_segments(shop.customers, shop.orders, shop.valid_statuses, shop.as_of,
-                                      exact_monetary=True)
+    # Written revenues are whole cents, so their sums are still exact.
+    segments = spark.read.parquet(f"{out}/star_schema/rfm_segments").withColumn("revenue_exact", cents(F.col("monetary")))
     summary = customers.rfm_segment_summary(segments)
     valid_lines = spark.read.parquet(f"{out}/star_schema/fact_sales_lines").where(
         F.col("order_status").isin(*shop.valid_statuses))
@@ -235,7 +259,7 @@ def analytics_export(spark: SparkSession, shop: Shop, out: str) -> DataFrame:
         summary, monthly, cat_profit, spark.read.parquet(f"{out}/star_schema/discount_analysis"),
         spark.read.parquet(f"{out}/star_schema/geographic_performance"),
         cohorts.month_one_retention(cohorts.cohort_retention_long(counts)))
-    insight_rows = _export(spark, {"business_insights": findings.coalesce(1)}, out, "json")
+    insight_rows = _export(spark, {"business_insights": findings}, out, "json")
     return star.unionByName(written).unionByName(insight_rows)
 
 
@@ -245,27 +269,28 @@ _LOG_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructFie
 STAGES = ["clean", "load", "sql_analysis", "analytics"]
 
 
-def _done_stages(spark: SparkSession, log_path: str, run_id: str) -> set[str]:
+def _last_run(spark: SparkSession, log_path: str) -> tuple[str | None, set[str]]:
+    """Id and finished stages of the run that wrote to the log last."""
     try:
         log = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
     except AnalysisException:
-        return set()
-    return {r.stage for r in log.where(F.col("run_id") == run_id).select("stage").distinct().collect()}
+        return None, set()
+    last = log.agg(F.max_by("run_id", "finished_at")).first()[0]
+    return last, {r.stage for r in log.where(F.col("run_id") == last).select("stage").collect()}
 
 
-def end_to_end_refresh(spark: SparkSession, extracts: str, out: str, database: str,
-                       run_id: str | None = None) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, extracts: str, out: str, database: str) -> DataFrame:
     """Clean, load, run the SQL analyses and the analytics export, in order.
 
-    Each finished stage is recorded in `out/_refresh_log`; a restarted refresh with
-    the same `run_id` skips recorded stages and redoes the interrupted one, whose
-    outputs are overwritten, so the final datasets do not depend on where it stopped.
-    Returns the log of this run.
+    Each finished stage is recorded in `out/_refresh_log`. If the last run there was
+    stopped, this one goes on with it: recorded stages are skipped and the interrupted one is
+    redone, so the final datasets do not depend on where it stopped. After a
+    complete run a new one starts and takes the extracts as they are now. Returns the log of this run.
     """
-    run_id = run_id or hashlib.sha1(f"{extracts}|{out}".encode()).hexdigest()[:16]
-    log_path = f"{out}/_refresh_log"
-    done = _done_stages(spark, log_path, run_id)
-    clean_dir = f"{out}/clean"
+    log_path, clean_dir = f"{out}/_refresh_log", f"{out}/clean"
+    run_id, done = _last_run(spark, log_path)
+    if run_id is None or done >= set(STAGES):
+        run_id, done = uuid4().hex, set()
     for stage in STAGES:
         if stage in done:
             continue

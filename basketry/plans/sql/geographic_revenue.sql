@@ -1,8 +1,6 @@
 -- Customers, orders, revenue and order value per country, state and city.
-SELECT c.country, c.state, c.city, COUNT(DISTINCT o.customer_id) AS customers, COUNT(*) AS orders,
-       CAST(ROUND(SUM(CAST(o.total_amount AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue,
-       CAST(ROUND(CAST(CAST(SUM(CAST(o.total_amount AS DECIMAL(18,2))) AS DOUBLE) / COUNT(*) AS DECIMAL(38,8)), 2)
-            AS DOUBLE) AS aov
-FROM orders o JOIN customers c ON o.customer_id = c.customer_id
-WHERE o.order_status IN ('Completed', 'Shipped')
-GROUP BY c.country, c.state, c.city
+SELECT country, state, city, COUNT(*) AS customers, SUM(order_count) AS orders,
+       CAST(SUM(revenue) AS DOUBLE) AS revenue,
+       CAST(ROUND(CAST(CAST(SUM(revenue) AS DOUBLE) / SUM(order_count) AS DECIMAL(38,8)), 2) AS DOUBLE) AS aov
+FROM history
+GROUP BY country, state, city

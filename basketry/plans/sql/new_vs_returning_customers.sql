@@ -1,10 +1,12 @@
 -- Valid customers, orders and revenue per month, split into new and returning customers.
-WITH valid AS (SELECT *, TRUNC(order_date, 'MM') AS order_month FROM orders
-               WHERE order_status IN ('Completed', 'Shipped')),
-firsts AS (SELECT customer_id, MIN(order_month) AS first_month FROM valid GROUP BY customer_id)
-SELECT v.order_month,
-       CASE WHEN v.order_month = f.first_month THEN 'New Customer' ELSE 'Returning Customer' END AS customer_type,
-       COUNT(DISTINCT v.customer_id) AS customers, COUNT(*) AS orders,
-       CAST(ROUND(SUM(CAST(v.total_amount AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue
-FROM valid v JOIN firsts f ON v.customer_id = f.customer_id
+-- Orders are summed per customer and month first: no customer has more rows than there are months.
+WITH months AS (
+  SELECT customer_id, TRUNC(order_date, 'MM') AS order_month, COUNT(*) AS orders,
+         SUM(CAST(total_amount AS DECIMAL(18,2))) AS revenue
+  FROM orders WHERE order_status IN ('Completed', 'Shipped') GROUP BY 1, 2),
+dated AS (SELECT *, MIN(order_month) OVER (PARTITION BY customer_id) AS first_month FROM months)
+SELECT order_month,
+       CASE WHEN order_month = first_month THEN 'New Customer' ELSE 'Returning Customer' END AS customer_type,
+       COUNT(*) AS customers, SUM(orders) AS orders, CAST(SUM(revenue) AS DOUBLE) AS revenue
+FROM dated
 GROUP BY 1, 2
