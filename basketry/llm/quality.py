@@ -50,7 +50,7 @@ class Voters:
     @classmethod
     def learn(cls, trigrams: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Voters:
         """Weight trigrams by their rarity among the texts and keep the strongest directions."""
-        rarity = np.log((1 + len(trigrams)) / (1 + (trigrams > 0).sum(axis=0))) + 1
+        rarity = (np.log((1 + len(trigrams)) / (1 + (trigrams > 0).sum(axis=0))) + 1).astype(trigrams.dtype)
         weighted = np.sqrt(trigrams) * rarity
         values, directions = np.linalg.eigh(weighted.T @ weighted)
         projection = (rarity[:, None] * directions[:, np.argsort(-values)[:dimensions]]).astype(np.float32)
@@ -88,13 +88,14 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     if not shares:
         return Voters(np.zeros((BUCKETS, 1)), np.zeros((0, 1)), np.zeros(0))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.coalesce(*shares) * 1_000_000)
-    trigrams = F.pandas_udf(lambda texts: pd.Series([form_trigrams(t).astype(np.float32) for t in texts]), "array<float>")
+    trigrams = F.pandas_udf(lambda texts: pd.Series([form_trigrams(t).astype(np.float32).tobytes() for t in texts]), "binary")
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-            .join(F.broadcast(chosen), "id").select("id", "label", trigrams("text").alias("trigrams")).toPandas())
-    if rows.empty:
+            .join(F.broadcast(chosen), "id").select("id", "label", trigrams("text").alias("trigrams")).collect())
+    if not rows:
         return Voters(np.zeros((BUCKETS, 1)), np.zeros((0, 1)), np.zeros(0))
-    rows = rows.sort_values(["id", "label"], kind="stable")
-    return Voters.learn(np.stack(rows["trigrams"]).astype(np.float64), rows["label"].to_numpy())
+    rows.sort(key=lambda r: (r.id, r.trigrams))
+    found = np.frombuffer(b"".join(r.trigrams for r in rows), np.float32).reshape(len(rows), -1)
+    return Voters.learn(found, np.array([r.label for r in rows]))
 
 
 def quality(voters: Voters, text: Column) -> Column:
