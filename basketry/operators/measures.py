@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketry.config import AS_OF, VALID_STATUSES
 from basketry.functions.money import cents, exact, ratio
 from basketry.operators.kpi import valid_orders
+from basketry.operators.ranking import with_dense_rank_desc
 
 def _as_double(c: str):
     return F.col(c).cast("double")
@@ -165,14 +166,12 @@ def measures_by_slicer(lines: DataFrame, valid_statuses=VALID_STATUSES) -> DataF
 
 
 def product_revenue_rank(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Dense rank of every catalog product by net line revenue of all statuses (window over
-    the catalog, whose size does not grow with order volume)."""
+    """Dense rank of every catalog product by net line revenue of all statuses."""
     per = lines.groupBy("product_id").agg(F.sum(exact(F.col("net_line_amount"))).alias("rev"))
     everyone = products.select("product_id").join(per, "product_id", "left").select(
         "product_id", F.coalesce(F.col("rev"), F.lit(0).cast("decimal(38,4)")).alias("rev"))
-    return everyone.select(
-        "product_id", F.col("rev").cast("double").alias("net_line_revenue"),
-        F.dense_rank().over(Window.orderBy(F.col("rev").desc())).cast("bigint").alias("product_revenue_rank"))
+    return with_dense_rank_desc(everyone, "rev", "product_revenue_rank").select(
+        "product_id", F.col("rev").cast("double").alias("net_line_revenue"), F.col("product_revenue_rank").cast("bigint"))
 
 
 # Reference SQL (DuckDB dialect) over the raw extract views --------------------------------

@@ -1,8 +1,7 @@
 """Product, category and discount analyses over the sales-line fact.
 
-Product-level ranks are windows over the per-product aggregate: one row per
-catalog product, a set bounded by the size of the catalog rather than by the
-volume of orders, so ranking it in one task is cheap at any order volume.
+Ranks within a category are windows over one row per product. Ranks over the whole
+catalog use `ranking`, and top-N reports rank only the rows they return.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from basketry.config import VALID_STATUSES
 from basketry.functions.money import exact, money, ratio, round2
 from basketry.operators.cleaning import CLEAN_TABLES_SQL
+from basketry.operators.ranking import with_dense_rank_desc
 from basketry.functions import sqltext as q
 
 def _net():
@@ -60,27 +60,25 @@ def category_profit(valid_lines: DataFrame) -> DataFrame:
         money(F.sum(_profit())).alias("gross_profit"), money(F.sum(_net())).alias("revenue"))
 
 
-def product_performance(valid_lines: DataFrame) -> DataFrame:
-    """Per sold product: revenue, profit, units, mean discount, margin, dense revenue ranks."""
+def _product_sums(valid_lines: DataFrame) -> DataFrame:
+    """Exact sums of every sold product (`_revenue`, `_profit`) with its attributes."""
     # A product's attributes are the same on all its lines, so grouping by them is free.
     sums = valid_lines.groupBy("product_id", "product_name", "category", "sub_category", "brand").agg(
-        F.sum(_net()).alias("revenue"), F.sum(_profit()).alias("gross_profit"),
+        F.sum(_net()).alias("_revenue"), F.sum(_profit()).alias("_profit"),
         F.sum("quantity").cast("bigint").alias("units_sold"), F.avg("discount").alias("avg_discount"))
-    overall = Window.orderBy(F.col("revenue").desc())
-    in_category = Window.partitionBy("category").orderBy(F.col("revenue").desc())
     return sums.select(
         "product_id", "product_name", "category", "sub_category", "brand",
-        money(F.col("revenue")).alias("revenue"), money(F.col("gross_profit")).alias("gross_profit"),
+        money(F.col("_revenue")).alias("revenue"), money(F.col("_profit")).alias("gross_profit"),
         "units_sold", round2(F.col("avg_discount")).alias("average_discount_pct"),
-        round2(ratio(F.col("gross_profit"), F.col("revenue"), 100.0)).alias("profit_margin_pct"),
-        F.dense_rank().over(overall).cast("int").alias("revenue_rank"),
-        F.dense_rank().over(in_category).cast("int").alias("category_revenue_rank"),
-        F.col("revenue").alias("_revenue"), F.col("gross_profit").alias("_profit"))
+        round2(ratio(F.col("_profit"), F.col("_revenue"), 100.0)).alias("profit_margin_pct"), "_revenue", "_profit")
 
 
 def product_summary(valid_lines: DataFrame) -> DataFrame:
-    """`product_performance` without the helper columns kept for ordering."""
-    return product_performance(valid_lines).drop("_revenue", "_profit")
+    """Per sold product: revenue, profit, units, mean discount, margin, dense revenue ranks."""
+    in_category = Window.partitionBy("category").orderBy(F.col("_revenue").desc())
+    ranked = with_dense_rank_desc(_product_sums(valid_lines), "_revenue", "revenue_rank")
+    return ranked.withColumn("revenue_rank", F.col("revenue_rank").cast("int")).withColumn(
+        "category_revenue_rank", F.dense_rank().over(in_category).cast("int")).drop("_revenue", "_profit")
 
 
 def revenue_by_brand(valid_lines: DataFrame) -> DataFrame:
@@ -131,14 +129,14 @@ def _rounded_product_sums(valid_lines: DataFrame) -> DataFrame:
 def top_selling_products(valid_lines: DataFrame, n: int = 50) -> DataFrame:
     """Top `n` products by valid revenue with overall rank and dense rank in category."""
     sums = _rounded_product_sums(valid_lines)
-    ranked = sums.select(
-        "product_id", "product_name", "category", "units_sold", "rev",
-        F.rank().over(Window.orderBy(F.col("rev").desc())).cast("int").alias("overall_revenue_rank"),
-        F.dense_rank().over(Window.partitionBy("category").orderBy(F.col("rev").desc()))
-        .cast("int").alias("category_revenue_dense_rank"))
-    return ranked.orderBy(F.col("rev").desc(), F.col("product_id")).limit(n).select(
+    in_category = Window.partitionBy("category").orderBy(F.col("rev").desc())
+    top = sums.withColumn("category_revenue_dense_rank", F.dense_rank().over(in_category).cast("int")).orderBy(
+        F.col("rev").desc(), F.col("product_id")).limit(n)
+    # Whatever outranks one of these rows is among them.
+    return top.select(
         "product_id", "product_name", "category", "units_sold", F.col("rev").cast("double").alias("revenue"),
-        "overall_revenue_rank", "category_revenue_dense_rank")
+        F.rank().over(Window.orderBy(F.col("rev").desc())).cast("int").alias("overall_revenue_rank"),
+        "category_revenue_dense_rank")
 
 
 def product_rank_in_category(valid_lines: DataFrame) -> DataFrame:
@@ -154,7 +152,7 @@ def product_rank_in_category(valid_lines: DataFrame) -> DataFrame:
 
 def bottom_products(valid_lines: DataFrame, n: int = 10) -> DataFrame:
     """The `n` sold products with the lowest valid gross profit."""
-    perf = product_performance(valid_lines)
+    perf = _product_sums(valid_lines)
     return perf.orderBy(F.col("_profit"), F.col("product_id")).limit(n).select(
         "product_id", "product_name", "category", "revenue", "gross_profit",
         F.row_number().over(Window.orderBy(F.col("_profit"), F.col("product_id"))).cast("int").alias("position"))
@@ -162,7 +160,7 @@ def bottom_products(valid_lines: DataFrame, n: int = 10) -> DataFrame:
 
 def top_products(valid_lines: DataFrame, n: int = 10) -> DataFrame:
     """The `n` sold products with the highest valid revenue."""
-    perf = product_performance(valid_lines)
+    perf = _product_sums(valid_lines)
     return perf.orderBy(F.col("_revenue").desc(), F.col("product_id")).limit(n).select(
         "product_id", "product_name", "category", "revenue", "gross_profit", "units_sold",
         F.row_number().over(Window.orderBy(F.col("_revenue").desc(), F.col("product_id")))
@@ -176,12 +174,13 @@ def units_by_sub_category(valid_lines: DataFrame) -> DataFrame:
 
 def product_margin_bands(valid_lines: DataFrame) -> DataFrame:
     """Margin band (red < 10 <= amber <= 25 < green) and top-ten flag per sold product."""
-    perf = product_performance(valid_lines)
+    perf = _product_sums(valid_lines)
     m = F.col("profit_margin_pct")
+    tenth = perf.select("_revenue").distinct().orderBy(F.col("_revenue").desc()).limit(10).agg(F.min("_revenue")).scalar()
     return perf.select(
         "product_id", "profit_margin_pct",
         F.when(m < 10, "red").when(m <= 25, "amber").when(m > 25, "green").alias("margin_band"),
-        (F.col("revenue_rank") <= 10).alias("is_top10"))
+        (F.col("_revenue") >= tenth).alias("is_top10"))
 
 
 # Discount buckets, in their report order, as (label, lower bound exclusive, upper bound inclusive).
