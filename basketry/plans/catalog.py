@@ -8,11 +8,13 @@ when they are called; everything else runs when its result is used.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.parse import parse_date
 from basketry.operators import (approx, basket, cleaning, cohorts, customers, facts, forecast, geography, insights, kpi,
                                 measures, products, quality)
+from basketry.operators.churn import HORIZON_DAYS
 from basketry.plans import jobs
 from basketry.plans.shop import Shop
 from basketry.sources.datasets import write_dataset
@@ -430,6 +432,12 @@ def analytics_export(spark: SparkSession, extracts: str) -> DataFrame:
     return jobs.analytics_export(spark, Shop.from_clean(spark, tables), f"{out}/analytics")
 
 
+def churn_model(spark: SparkSession, extracts: str) -> DataFrame:
+    """Scores half a year before the analysis date, so that they can be compared with what happened."""
+    shop = _shop(spark, extracts)
+    return jobs.churn_model(shop, jobs.job_folder(spark, "churn_model"), shop.as_of - dt.timedelta(HORIZON_DAYS))
+
+
 def end_to_end_refresh(spark: SparkSession, extracts: str) -> DataFrame:
     out = jobs.job_folder(spark, "refresh")
     return jobs.end_to_end_refresh(spark, extracts, out, _database(out))

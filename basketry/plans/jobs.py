@@ -8,6 +8,7 @@ lets a later stage read the smaller, already clean data.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from pathlib import Path
 from threading import Lock
@@ -21,12 +22,12 @@ from pyspark.sql.utils import AnalysisException
 from basketry.config import AS_OF, PRIMARY_KEYS, TABLE_ORDER
 from basketry.functions.money import cents
 from basketry.functions.text import trim_all
-from basketry.operators import cleaning, cohorts, customers, facts, forecast, geography, insights, kpi, products
+from basketry.operators import churn, cleaning, cohorts, customers, facts, forecast, geography, insights, kpi, products
 from basketry.operators import basket, quality
 from basketry.plans.shop import Shop
 from basketry.sources.datasets import write_dataset
 from basketry.sources.extracts import read_extracts
-from basketry.sources.scratch import shared_folder
+from basketry.sources.scratch import saved, shared_folder
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -263,6 +264,21 @@ def analytics_export(spark: SparkSession, shop: Shop, out: str) -> DataFrame:
     return star.unionByName(written).unionByName(insight_rows)
 
 
+def churn_model(shop: Shop, out: str, day: dt.date) -> DataFrame:
+    """Learn to predict churn from `day` on and score every customer known then.
+
+    Writes the model to `out/model` for later scoring, the scores to `out/scores`
+    and how well they rank the customers to `out/quality`; returns the scores.
+    """
+    orders = saved(shop.orders.select("customer_id", "order_date", "order_status", "total_amount"))
+    model = churn.learn(orders, day, shop.valid_statuses)
+    model.write().overwrite().save(f"{out}/model")
+    known = churn.with_outcome(churn.buying_habits(orders, day, shop.valid_statuses), orders, day, shop.valid_statuses)
+    scores = _write_read(shop.spark, churn.score(model, known).select("customer_id", "churn_probability", "churned"), f"{out}/scores")
+    churn.ranking_quality(scores).write.mode("overwrite").parquet(f"{out}/quality")
+    return scores
+
+
 # refresh -------------------------------------------------------------------------------
 _LOG_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("stage", T.StringType()),
                             T.StructField("finished_at", T.TimestampType())])

@@ -41,6 +41,11 @@ def _schema(table: str) -> T.StructType:
 
 RAW_SCHEMAS = {t: _schema(t) for t in BUSINESS_COLUMNS}
 
+# New addresses of customers arrive as a feed of their own, extract `shop_customer_changes`.
+CUSTOMER_CHANGES_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in ("customer_id", "city", "state", "country", "changed_on")]
+    + [T.StructField("ingest_seq", T.LongType(), False), T.StructField("loaded_at", T.TimestampType(), False)])
+
 
 def extract_path(base: str, table: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{EXTRACT_NAMES[table]}.{fmt}"

@@ -16,31 +16,18 @@ first never win, and the result does not depend on batch sizes or restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketry.functions.text import trim_all
 from basketry.operators.cleaning import keep_first
 from basketry.sources.extracts import BUSINESS_COLUMNS, RAW_SCHEMAS
+from basketry.streaming.landing import ingest_files
 
 ORDER_COLUMNS = BUSINESS_COLUMNS["orders"] + ["ingest_seq", "loaded_at"]
 
 
 def ingest_orders(spark: SparkSession, landing: str, landed: str, checkpoint: str,
                   max_files_per_trigger: int = 8, fmt: str = "parquet") -> None:
-    """Append every landing file not yet ingested to `landed`; returns when all are in.
-
-    `checkpoint` keeps the stream's progress; run again with the same folders to
-    pick up files that landed since.
-    """
-    stream = (spark.readStream.schema(RAW_SCHEMAS["orders"]).format(fmt)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true").load(landing))
-    rows = stream.select(trim_all(F.col("order_id")).alias("order_id"),
-                         *[c for c in ORDER_COLUMNS if c != "order_id"])
-    query = (rows.writeStream.format("parquet").option("path", landed)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Append every landing file of orders not yet ingested to `landed`; returns when all are in."""
+    ingest_files(spark, RAW_SCHEMAS["orders"], "order_id", landing, landed, checkpoint, max_files_per_trigger, fmt)
 
 
 def keyed_orders(spark: SparkSession, landed: str, table: str) -> DataFrame:
