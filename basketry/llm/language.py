@@ -105,17 +105,18 @@ def _duels(rows: DataFrame, column: str, classes: list[str]) -> Duels:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn from `labelled` texts; rows without a text or language are left out.
 
-    About `per_language` texts of each language are taken, by a hash of the text, so that
-    the sample and the fit don't grow with the table. Without any labelled text the model knows no language.
+    About `per_language` different texts of each language are taken, by a hash of the text, so that
+    the sample and the fit don't grow with the table, however often a text is copied. Without any labelled text the
+    model knows no language.
     """
     lang, text = F.col(lang_col), F.col(text_col)
     known = labelled.select(lang.alias("lang"), text.alias("text")).where("lang is not null and text is not null")
-    counts = dict(known.groupBy("lang").count().collect())
+    counts = dict(known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text"))).collect())
     if not counts:
         return LanguageModel(None, {})
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))]), F.col("lang"))
     trigrams = F.pandas_udf(lambda texts: pd.Series([letter_trigrams(t) for t in texts]), "array<double>")
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     family = {code: _FAMILY_OF.get(code, code) for code in sorted(counts)}
     named = F.element_at(F.create_map(*[F.lit(x) for pair in family.items() for x in pair]), F.col("lang"))
     rows = saved(sample.select("lang", named.alias("family"), array_to_vector(trigrams("text")).alias("features")).repartition(4))

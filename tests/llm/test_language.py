@@ -36,6 +36,12 @@ def test_held_out_documents_are_told_right(spark):
     assert len(hits) > 50 and sum(hits) >= 0.97 * len(hits)
 
 
+def test_much_copied_texts_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "_duels", lambda rows, column, classes: sorted(r[0] for r in rows.select("lang").collect()))
+    rows = [(i, t, lang, None, 0) for t, lang in (("zja wuq pli", "xx"), ("sch ung keit", "de"), ("eau oux", "fr")) for i in range(300)]
+    assert language.fit(spark.createDataFrame(rows, SCHEMA), per_language=3).families == ["de", "fr", "xx"]
+
+
 def test_documents_of_the_tables_are_told_right(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = language.predict_languages(docs).where("held_out").join(docs, "doc_id")
