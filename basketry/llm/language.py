@@ -48,6 +48,10 @@ def letter_trigrams(text: str | None) -> np.ndarray:
     return np.sqrt(counts / max(1.0, counts.sum()))
 
 
+def has_letters(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass
 class Duels:
     """Linear classifiers between every two of a few classes."""
@@ -81,7 +85,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language code and score; `und` and 0 for a text without letters."""
-        if self.families is None or not any(map(str.isalpha, text or "")):
+        if self.families is None or not has_letters(text):
             return UNKNOWN, 0.0
         vector = letter_trigrams(text)
         family, sure = self.families.winner(vector)
@@ -147,6 +151,11 @@ def predict_languages(docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents in which a language can be told, with their columns unchanged; texts without letters go."""
+    """The documents in which a language can be told, with their columns unchanged; null texts and texts without letters go.
+
+    If no document has a language to learn from, all texts with letters stay.
+    """
     model = fit(docs.where(~held_out(F.col("doc_id"))))
+    if model.families is None:
+        return docs.where(F.pandas_udf(lambda texts: pd.Series([has_letters(t) for t in texts], dtype="bool"), "boolean")("text"))
     return docs.where(identify(model, F.col("text"))["lang"] != UNKNOWN)

@@ -53,3 +53,8 @@ def test_nothing_to_learn_from(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert [r.lang_pred for r in language.predict_languages(docs).collect()] == ["und"] * len(rows)
     assert language.with_known_language(docs).columns == docs.columns
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(i, t, None, None, None) for i, t in enumerate(["plain words", "é", "12 ?!", "", None])]
+    assert sorted(r.doc_id for r in language.with_known_language(spark.createDataFrame(rows, SCHEMA)).collect()) == [0, 1]
