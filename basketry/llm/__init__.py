@@ -12,6 +12,9 @@ Each module holds one operator as a DataFrame -> DataFrame function:
     simhash          near-duplicate texts by fingerprints
     vectors          near-duplicate embeddings
     token_counts     unigram token counts
+    merkle           hash trees that prove single rows of a dataset
+    whitening        uncorrelated components of embeddings
+    secret_scan      credentials found
 
 `queries` applies them to a folder of Parquet tables.
 """

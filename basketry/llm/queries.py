@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, language, packing, pii, quality, simhash, token_counts, vectors, warc
+from basketry.llm import decontamination, language, packing, pii, quality, secret_scan, simhash, token_counts, vectors, warc, whitening
 from basketry.sources.scratch import saved, shared_folder
 
 
@@ -59,6 +59,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return pii.personal_data_report(_table(spark, folder, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened components of every embedding."""
+    return whitening.whitened_report(_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_scan.secrets_report(_table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it is read back from web archives through their index."""
     with shared_folder(spark) as path:
