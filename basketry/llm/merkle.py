@@ -15,6 +15,7 @@ from basketry.sources.scratch import saved
 
 FAN = 3
 LEVELS = 5  # levels of a block, which holds FAN ** LEVELS leaves
+_STRETCH = 4096  # neighbours that look up the size of their group together
 _HEX = 64  # characters of a digest
 _SIBLINGS = "array<struct<before:string,after:string>>"
 
@@ -55,8 +56,11 @@ def _siblings(levels: Column, place: Column, height: Column) -> Column:
     return F.when(height > 0, F.transform(F.sequence(F.lit(0), height - 1), run)).otherwise(F.array()).cast(_SIBLINGS)
 
 
-def _trees(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`leaves` (tree, place from 0, size of the tree, digest, row) as (tree, row, root, siblings), and the trees' roots."""
+def _trees(leaves: DataFrame, one_tree: bool = False) -> DataFrame:
+    """`leaves` (tree, place from 0, size of the tree, digest, row) as (tree, row, subroot, root, siblings).
+
+    `subroot` is the root of the row's tree and `root` that of the tree over all trees' roots, unless there is `one_tree` only.
+    """
     width = FAN**LEVELS
     # A tree that fits in a block ends as soon as one node is left; larger ones fill all levels, also where a run has one node only.
     height = F.when(F.col("size") > width, LEVELS).otherwise(
@@ -66,16 +70,21 @@ def _trees(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     grown = F.aggregate(F.sequence(F.lit(1), F.lit(LEVELS)), F.array(F.array_join("leaves.digest", "")), lambda levels, k: F.when(
         k > F.col("height"), levels).otherwise(F.concat(levels, F.array(_parents(F.element_at(levels, -1))))))
     blocks = saved(blocks.withColumn("levels", grown).withColumn("top", F.element_at("levels", -1)))
-    if blocks.where(F.col("size") > width).isEmpty():
-        blocks = blocks.withColumn("root", F.col("top")).withColumn("higher", F.array().cast(_SIBLINGS))
+    if not blocks.where(F.col("size") > width).isEmpty():
+        above = _trees(blocks.select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / width).alias("size"),
+                                     F.col("top").alias("digest"), F.col("block").alias("row")), one_tree)
+        blocks = blocks.join(above.select("tree", F.col("row").alias("block"), "subroot", "root", F.col("siblings").alias("higher")), ["tree", "block"])
+    elif not one_tree:  # every tree is one block by now
+        ordered = with_position(blocks.select("tree", "top"), [F.col("tree")], "place")
+        above = _trees(ordered.select(F.lit("").alias("tree"), (F.col("place") - 1).alias("place"), F.lit(ordered.count()).alias("size"),
+                                      F.col("top").alias("digest"), F.col("tree").alias("row")), one_tree=True)
+        blocks = blocks.withColumn("subroot", F.col("top")).join(
+            above.select(F.col("row").alias("tree"), "root", F.col("siblings").alias("higher")), "tree")
     else:
-        above, _ = _trees(blocks.select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / width).alias("size"),
-                                        F.col("top").alias("digest"), F.col("block").alias("row")))
-        blocks = blocks.join(above.select("tree", F.col("row").alias("block"), "root", F.col("siblings").alias("higher")), ["tree", "block"])
+        blocks = blocks.select("*", F.col("top").alias("subroot"), F.col("top").alias("root"), F.array().cast(_SIBLINGS).alias("higher"))
     proved = F.transform("leaves", lambda leaf: F.struct(leaf["row"].alias("row"), F.concat(
         _siblings(F.col("levels"), (leaf["place"] % width).cast("int"), F.col("height")), F.col("higher")).alias("siblings")))
-    return (blocks.select("tree", "root", F.explode(proved).alias("leaf")).select("tree", "leaf.row", "root", "leaf.siblings"),
-            blocks.where("block = 0").select("tree", "root"))
+    return blocks.select("tree", "subroot", "root", F.explode(proved).alias("leaf")).select("tree", "leaf.row", "subroot", "root", "leaf.siblings")
 
 
 def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "source", order: str = "doc_id") -> DataFrame:
@@ -88,13 +97,12 @@ def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "source", orde
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     keyed = rows.select(name.alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"), F.struct("*").alias("row"))
-    placed = with_position(keyed, [F.col(c) for c in ("tree", "order", "digest")], "place")
-    sizes = placed.groupBy("tree").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
-    trees, subroots = _trees(placed.join(sizes, "tree").select("tree", (F.col("place") - F.col("first")).alias("place"), "size", "digest", "row"))
-    ordered = with_position(subroots, [F.col("tree")], "place")
-    whole, _ = _trees(ordered.select(F.lit("").alias("tree"), (F.col("place") - 1).alias("place"), F.lit(ordered.count()).alias("size"),
-                                     F.col("root").alias("digest"), F.col("tree").alias("row")))
-    higher = whole.select(F.col("row").alias("tree"), F.col("root").alias("top"), F.col("siblings").alias("higher"))
+    placed = with_position(keyed, [F.col(c) for c in ("tree", "order", "digest")], "position")
+    # A large group meets its size in stretches, so that no task gets all of it.
+    stretch = lambda position: F.floor(position / _STRETCH)
+    sizes = placed.groupBy("tree").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("size")).select(
+        "*", F.explode(F.sequence(stretch(F.col("first")), stretch(F.col("first") + F.col("size")))).alias("stretch"))
+    found = placed.withColumn("stretch", stretch(F.col("position"))).join(sizes, ["tree", "stretch"])
+    proved = _trees(found.select("tree", (F.col("position") - F.col("first")).alias("place"), "size", "digest", "row"))
     kept = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("subroot", "root", "siblings")]
-    return trees.join(higher, "tree").select(*kept, F.col("root").alias("subroot"), F.col("top").alias("root"),
-                                             F.concat("siblings", "higher").alias("siblings"))
+    return proved.select(*kept, "subroot", "root", "siblings")
