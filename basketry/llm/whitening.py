@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -117,15 +118,17 @@ def whiten(vectors: DataFrame, learned: Whitening, id_col: str = "vec_id", colum
 
     `deviation` is the exact squared distance from the mean, in steps times the number of vectors learned from.
     """
-    @F.pandas_udf("array<double>")
-    def components(steps: pd.Series) -> pd.Series:
-        return pd.Series(list(_whitened(np.stack(steps), learned)) if len(steps) else [], dtype=object)
-
-    usable = vectors.select(F.col(id_col), in_steps(F.col(column)).alias("steps")).where(F.size("steps") == len(learned.sums)).where("size(steps) > 0")
-    away = F.zip_with("steps", F.lit(learned.sums) if learned.sums else F.array().cast("array<long>"),
-                      lambda x, total: (x * learned.n - total).cast("decimal(19,0)"))
-    deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
-    return usable.select(id_col, deviation.alias("deviation"), F.posexplode(components("steps")).alias("place", "whitened")).select(
+    @F.pandas_udf("deviation decimal(38,0), whitened array<double>")
+    def measured(steps: pd.Series) -> pd.DataFrame:
+        rows = np.stack(steps) if len(steps) else np.zeros((0, len(learned.sums)), int)
+        away = learned.n * rows - np.array(learned.sums)
+        if np.abs(away).max(initial=0) > 2**31 // len(learned.sums):  # squares may not fit into 64 bits
+            away = away.astype(object)
+        return pd.DataFrame({"deviation": [Decimal(int(d)) for d in (away * away).sum(axis=1)], "whitened": list(_whitened(rows, learned))})
+
+    usable = vectors.select(F.col(id_col), in_steps(F.col(column)).alias("steps")).where(
+        (F.size("steps") == len(learned.sums)) & (F.size("steps") > 0))
+    return usable.select(id_col, measured("steps").alias("m")).select(id_col, "m.deviation", F.posexplode("m.whitened").alias("place", "whitened")).select(
         id_col, (F.col("place") + 1).alias("component"), "whitened", "deviation")
 
 
