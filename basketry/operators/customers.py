@@ -10,6 +10,7 @@ returned too.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,6 +130,22 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, valid_statuses=VALID_S
     return out if exact_monetary else out.drop("revenue_exact")
 
 
+def segment_moves(orders: DataFrame, dates: list[dt.date], valid_statuses=VALID_STATUSES) -> DataFrame:
+    """How many customers were in one segment on each of `dates` (ascending) and in which segment on the date before.
+
+    On every date all customers with an earlier valid order are scored anew. from_segment is null for those who had none by
+    the date before; share is among all with the same from_segment.
+    """
+    orders = saved(valid_orders(orders, valid_statuses).select("customer_id", "order_date", "order_status", "total_amount"))
+    r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
+    scored = [rfm_scores(orders.where(F.col("order_date") < F.lit(day)), valid_statuses, day).select(
+        F.lit(day).alias("as_of"), "customer_id", segment(r, f, m).alias("to_segment")) for day in dates]
+    before = F.lag("to_segment").over(Window.partitionBy("customer_id").orderBy("as_of"))
+    moves = reduce(DataFrame.unionByName, scored).withColumn("from_segment", before).groupBy("as_of", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"))
+    return moves.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("as_of", "from_segment")))
+
+
 def churn_scores(segments: DataFrame, n: int = 20) -> DataFrame:
     """The `n` purchasing customers with the highest churn score."""
     order = [F.col("churn_score").desc(), F.col("monetary").desc(), F.col("customer_id")]

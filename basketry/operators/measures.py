@@ -118,10 +118,11 @@ SLICERS = ["country", "state", "city", "category", "sub_category", "brand", "pay
            "customer_segment", "churn_status", "order_month"]
 
 
-def sliceable_lines(lines: DataFrame, customers: DataFrame, segments: DataFrame, returns: DataFrame) -> DataFrame:
-    """Sales lines with every slicer as text, and whether their order was returned."""
-    people = customers.select("customer_id", "country", "state", "city").join(
-        segments.select("customer_id", "customer_segment", "churn_status"), "customer_id", "left")
+def sliceable_lines(lines: DataFrame, customers: DataFrame, segments: DataFrame | None, returns: DataFrame) -> DataFrame:
+    """Sales lines with every slicer as text, and whether their order was returned. Without `segments` these aren't slicers."""
+    people = customers.select("customer_id", "country", "state", "city")
+    if segments is not None:
+        people = people.join(segments.select("customer_id", "customer_segment", "churn_status"), "customer_id", "left")
     returned = returns.select("order_id").distinct().withColumn("returned", F.lit(True))
     return (lines.join(people, "customer_id").join(returned, "order_id", "left")
             .withColumn("order_month", F.date_format("order_month", "yyyy-MM")))

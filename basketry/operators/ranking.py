@@ -10,10 +10,12 @@ broadcast.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.sources.scratch import saved, shared_folder
+from basketry.sources.scratch import saved
 
 _ID_SHIFT = 1 << 33  # monotonically_increasing_id = partition index << 33 | record number
 
@@ -48,17 +50,50 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     return _with_offsets(saved(_placed(df, order, num_partitions)), name)
 
 
-def rows_at(df: DataFrame, order: list[Column], positions: list[int]) -> list:
-    """The rows at a few 1-based `positions` of the total order `order`, in that order.
+def _until(value: str, key: str, row: tuple | None) -> Column:
+    """Whether a row comes no later than `row` in the order (value, key); nothing comes before None."""
+    if row is None:
+        return F.lit(False)
+    return (F.col(value) < F.lit(row[0])) | ((F.col(value) == F.lit(row[0])) & (F.col(key) <= F.lit(row[1])))
+
+
+def rows_at(df: DataFrame, value: str, key: str, positions: list[int], few: int = 10_000) -> list[tuple]:
+    """(`value`, `key`) of the rows at some 1-based `positions` of the order of both, which must be unique.
 
-    Only these rows reach the driver; the sorted copy is removed again.
+    Nothing is sorted as a whole. Each position lies in a range of rows, at first all. Samples propose narrower ranges, and
+    counting shows in which of them it lies, until the ranges hold so `few` rows that these are fetched.
     """
-    with shared_folder(df.sparkSession) as path:
-        _placed(df, order, None).write.parquet(f"{path}/sorted")
-        placed = df.sparkSession.read.parquet(f"{path}/sorted")
-        found = _with_offsets(placed, "_position").where(F.col("_position").isin(positions)).collect()
-    by_position = {row["_position"]: row for row in found}
-    return [by_position[p] for p in positions]
+    ranges = {p: (None, None, 0, None) for p in set(positions)}  # after one row, until another, rows before, rows inside
+    inside = lambda after, until: (F.lit(True) if until is None else _until(value, key, until)) & ~_until(value, key, after)
+    size = df.count()
+    for attempt in count():
+        within = F.lit(False)
+        for after, until, *_ in ranges.values():
+            within |= inside(after, until)
+        held = sum(size if n is None else n for *_, n in set(ranges.values()))
+        rows = df.select(value, key).where(within)
+        if held <= few:
+            found = sorted(tuple(r) for r in rows.collect())
+            out = {p: [r for r in found if after is None or r > after][p - before - 1] for p, (after, _, before, _) in ranges.items()}
+            return [out[p] for p in positions]
+        sample = sorted(tuple(r) for r in rows.sample(fraction=few / 2 / held, seed=attempt).collect())
+        cuts = {}
+        for p, (after, until, before, n) in ranges.items():
+            own = [r for r in sample if (after is None or r > after) and (until is None or r <= until)]
+            place, spread = (p - before) / (n or size) * len(own), 3 * len(own)**0.5
+            cuts[p] = [own[k] for k in (int(place - spread), int(place), int(place + spread)) if 0 <= k < len(own)]
+        rows_until = {cut: None for found in cuts.values() for cut in found}
+        if rows_until:
+            counts = df.agg(*[F.count_if(_until(value, key, cut)) for cut in rows_until]).first()
+            rows_until = dict(zip(rows_until, counts))
+        for p, (after, until, before, n) in ranges.items():
+            end = before + (n or size)
+            for cut in cuts[p]:
+                if rows_until[cut] < p:
+                    after, before = max(after or cut, cut), max(before, rows_until[cut])
+                else:
+                    until, end = min(until or cut, cut), min(end, rows_until[cut])
+            ranges[p] = after, until, before, end - before
 
 
 def with_dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
@@ -83,11 +118,9 @@ def quintile_scores(df: DataFrame, value: str, key: str) -> Column:
     n = df.count()
     if n < 2:
         return F.lit(3)
-    ends = rows_at(df.select(value, key), [F.col(value), F.col(key)], [s * (n - 1) // 5 + 1 for s in range(1, 5)])
     score = F.lit(1)
-    for end in ends:
-        beyond = (F.col(value) > F.lit(end[value])) | ((F.col(value) == F.lit(end[value])) & (F.col(key) > F.lit(end[key])))
-        score = score + beyond.cast("int")
+    for end in rows_at(df, value, key, [s * (n - 1) // 5 + 1 for s in range(1, 5)]):
+        score = score + (~_until(value, key, end)).cast("int")
     return score
 
 

@@ -12,13 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.parse import parse_date
-from basketry.operators import (approx, basket, cleaning, cohorts, customers, facts, forecast, geography, insights, kpi,
-                                measures, products, quality)
+from basketry.operators import (approx, basket, cleaning, cohorts, customers, delivery, facts, forecast, geography, insights, kpi,
+                                measures, products, quality, selection)
 from basketry.operators.churn import HORIZON_DAYS
 from basketry.plans import jobs
 from basketry.plans.shop import Shop
 from basketry.sources.datasets import write_dataset
+from basketry.sources.extracts import CUSTOMER_CHANGES_SCHEMA
 from basketry.sources.scratch import saved
+from basketry.streaming import place_history
 
 
 def _shop(spark: SparkSession, extracts: str) -> Shop:
@@ -111,6 +113,10 @@ def sales_forecast(spark: SparkSession, extracts: str) -> DataFrame:
     return forecast.sales_forecast(monthly_revenue(spark, extracts))
 
 
+def forecast_backtest(spark: SparkSession, extracts: str) -> DataFrame:
+    return forecast.forecast_backtest(saved(monthly_revenue(spark, extracts)))  # one row per month
+
+
 # products ------------------------------------------------------------------------------
 def category_performance(spark: SparkSession, extracts: str) -> DataFrame:
     return products.category_performance(_shop(spark, extracts).valid_lines)
@@ -202,6 +208,13 @@ def regions_below_repeat(spark: SparkSession, extracts: str) -> DataFrame:
     return geography.regions_below_repeat(geographic_performance(spark, extracts))
 
 
+def order_places(spark: SparkSession, extracts: str) -> DataFrame:
+    shop = _shop(spark, extracts)
+    changes = spark.read.schema(CUSTOMER_CHANGES_SCHEMA).parquet(f"{extracts.rstrip('/')}/shop_customer_changes.parquet")
+    history = place_history.place_history(shop.customers, place_history.checked_changes(changes, shop.customers))
+    return _written(spark, place_history.order_places(shop.orders, history), "order_places")
+
+
 # customers -----------------------------------------------------------------------------
 def customer_order_summary(spark: SparkSession, extracts: str) -> DataFrame:
     shop = _shop(spark, extracts)
@@ -267,6 +280,13 @@ def customer_revenue_rank(spark: SparkSession, extracts: str) -> DataFrame:
     return customers.customer_revenue_rank(shop.customers, shop.orders, shop.valid_statuses)
 
 
+def segment_moves(spark: SparkSession, extracts: str) -> DataFrame:
+    """Moves between the starts of the last twelve quarters up to the analysis date."""
+    shop = _shop(spark, extracts)
+    quarters = [shop.as_of.year * 4 + (shop.as_of.month - 1) // 3 - back for back in range(11, -1, -1)]
+    return customers.segment_moves(shop.orders, [dt.date(q // 4, q % 4 * 3 + 1, 1) for q in quarters], shop.valid_statuses)
+
+
 # cohorts -------------------------------------------------------------------------------
 def cohort_counts(spark: SparkSession, extracts: str) -> DataFrame:
     shop = _shop(spark, extracts)
@@ -292,6 +312,18 @@ def cohort_retention_by_segment(spark: SparkSession, extracts: str) -> DataFrame
     return cohorts.cohort_retention_by_segment(shop.orders, _segments(shop), shop.valid_statuses)
 
 
+def customer_cohort_value(spark: SparkSession, extracts: str) -> DataFrame:
+    shop = _shop(spark, extracts)
+    return cohorts.customer_cohort_value(shop.orders, shop.valid_statuses)
+
+
+def retention_in_selection(spark: SparkSession, extracts: str) -> DataFrame:
+    """Retention for every choice of country, gender and segment, from stored purchase profiles."""
+    shop = _shop(spark, extracts)
+    profiles = cohorts.purchase_profiles(shop.orders, shop.customers, _segments(shop), shop.valid_statuses)
+    return cohorts.retention_of(_written(spark, profiles, "purchase_profiles"), ["country", "gender", "customer_segment"])
+
+
 # measures ------------------------------------------------------------------------------
 def measures_total(spark: SparkSession, extracts: str) -> DataFrame:
     shop = _shop(spark, extracts)
@@ -315,6 +347,16 @@ def measures_by_slicer(spark: SparkSession, extracts: str) -> DataFrame:
     return measures.measures_by_slicer(lines, shop.valid_statuses)
 
 
+def measures_in_selection(spark: SparkSession, extracts: str) -> DataFrame:
+    """Order measures, growth and running revenue per country, payment method and month."""
+    shop = _shop(spark, extracts)
+    report = selection.Report(shop.sales_lines, shop.customers, shop.returns, valid_statuses=shop.valid_statuses)
+    return report.measures(
+        ["total_revenue", "total_orders", "purchasing_customers", "average_order_value", "gross_profit", "profit_margin", "returned_orders",
+         "return_rate", "repeat_customers", "repeat_customer_rate", "revenue_previous_month", "mom_growth", "revenue_previous_year",
+         "yoy_growth", "running_revenue"], by=["country", "payment_method", selection.MONTH])
+
+
 def product_revenue_rank(spark: SparkSession, extracts: str) -> DataFrame:
     shop = _shop(spark, extracts)
     return measures.product_revenue_rank(shop.products, shop.sales_lines)
@@ -377,6 +419,11 @@ def rejected_rows(spark: SparkSession, extracts: str) -> DataFrame:
     return jobs.rejected_rows(spark, _shop(spark, extracts), jobs.job_folder(spark, "rejected"))
 
 
+def delivery_times(spark: SparkSession, extracts: str) -> DataFrame:
+    shop = _shop(spark, extracts)
+    return delivery.delivery_times(shop.raw["orders"], shop.orders)
+
+
 # approximate aggregates ----------------------------------------------------------------
 def approx_imputation_medians(spark: SparkSession, extracts: str) -> DataFrame:
     raw = _raw(spark, extracts)
@@ -390,6 +437,13 @@ def approx_monthly_customers(spark: SparkSession, extracts: str) -> DataFrame:
     return approx.approx_monthly_customers(shop.orders, shop.valid_statuses)
 
 
+def customers_in_period(spark: SparkSession, extracts: str) -> DataFrame:
+    """Customers of every run of months, from stored summaries per day."""
+    shop = _shop(spark, extracts)
+    daily = approx.daily_customers(shop.orders, shop.customers, shop.valid_statuses)
+    return approx.customers_in_months(_written(spark, daily, "daily_customers"))
+
+
 # whole jobs, each with a folder of its own -------------------------------------------------
 def _cleaned(spark: SparkSession, extracts: str, job: str) -> tuple[str, dict[str, DataFrame]]:
     """A new folder for `job` and the clean tables written to it."""

@@ -42,6 +42,17 @@ def place_history(customers: DataFrame, changes: DataFrame) -> DataFrame:
         "is_current", F.col("valid_to").isNull())
 
 
+def order_places(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Every order with the place of its customer on the order date, and whether the customer lives elsewhere now."""
+    here = F.struct(*PLACE)
+    latest = Window.partitionBy("customer_id").orderBy(F.col("valid_from").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    stays = history.withColumn("lives_elsewhere_now", F.last(here).over(latest) != here)
+    then = (F.coalesce(F.col("valid_from") <= F.col("order_date"), F.lit(True)) & F.coalesce(F.col("order_date") < F.col("valid_to"), F.lit(True)))
+    return orders.join(stays.withColumnRenamed("customer_id", "_id"), (F.col("customer_id") == F.col("_id")) & then).select(
+        "order_id", "customer_id", "order_date", "order_status", "total_amount", "country", "state", "city", "lives_elsewhere_now")
+
+
 def customer_place_history(spark: SparkSession, customers: DataFrame, landing: str, out: str,
                            max_files_per_trigger: int = 8) -> DataFrame:
     """Take in the address changes that landed since the last call and write `out/history`.

@@ -6,7 +6,7 @@ import datetime as dt
 
 from basketry.sources.extracts import CUSTOMER_CHANGES_SCHEMA
 from basketry.streaming.daily_sales import live_daily_sales
-from basketry.streaming.place_history import customer_place_history
+from basketry.streaming.place_history import customer_place_history, order_places, place_history
 from tests.fixtures import item, order, raw
 
 LANDED = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -46,3 +46,15 @@ def test_place_history(spark, tmp_path):
         ("C2", "France", "Rhone", "Lyon", None, None, True)}
     kept = {(r.ingest_seq, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert kept == {(8, "unknown customer"), (9, "no valid date"), (10, "no valid date")}
+
+
+def test_orders_have_the_place_of_their_day(spark):
+    day = dt.date
+    customers = spark.createDataFrame([("C1", "Norway", "Oslo", "Oslo"), ("C2", "France", "Rhone", "Lyon")],
+                                      "customer_id string, country string, state string, city string")
+    moves = spark.createDataFrame([("C1", "Paris", "Paris", "France", day(2024, 5, 1), 1, None), ("C1", "Oslo", "Oslo", "Norway", day(2024, 7, 1), 2, None)],
+                                  "customer_id string, city string, state string, country string, valid_from date, ingest_seq long, reason string")
+    orders = spark.createDataFrame([(f"O{k}", c, day(2024, *d), "Completed", 1.0) for k, (c, d) in enumerate(
+        [("C1", (4, 30)), ("C1", (5, 1)), ("C1", (7, 1)), ("C2", (5, 1))])], "order_id string, customer_id string, order_date date, order_status string, total_amount double")
+    got = {r.order_id: (r.city, r.lives_elsewhere_now) for r in order_places(orders, place_history(customers, moves)).collect()}
+    assert got == {"O0": ("Oslo", False), "O1": ("Paris", True), "O2": ("Oslo", False), "O3": ("Lyon", False)}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketry.operators.ranking import ntile, quintile_scores, with_dense_rank_desc, with_position
+from basketry.operators.ranking import ntile, quintile_scores, rows_at, with_dense_rank_desc, with_position
 
 
 def _values(n, seed=7, distinct=5):
@@ -60,6 +60,15 @@ def test_quintile_matches_equal_frequency_bins(spark, n):
     assert max(got.count(k) for k in set(got)) <= math.ceil(n / 5) + 1
 
 
+@pytest.mark.parametrize("distinct", [1, 3, 40, 100_000])
+def test_rows_at_positions_without_a_sort(spark, distinct):
+    rows = [(v, k) for k, v in _values(4000, distinct=distinct)]
+    df = spark.createDataFrame(rows, "v int, key string").repartition(5)
+    positions = [1, 2, 777, 2000, 2001, 3999, 4000, 777]
+    for few in (50, 400, 10_000):
+        assert rows_at(df, "v", "key", positions, few) == [sorted(rows)[p - 1] for p in positions]
+
+
 @pytest.mark.parametrize("n", [1, 3, 10, 23, 100])
 def test_ntile_matches_sql(spark, n):
     df = spark.range(1, n + 1).select(F.col("id").alias("pos"), F.lit(n).cast("bigint").alias("n"))
