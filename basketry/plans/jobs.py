@@ -21,12 +21,13 @@ from pyspark.sql.utils import AnalysisException
 
 from basketry.config import AS_OF, PRIMARY_KEYS, TABLE_ORDER
 from basketry.functions.money import cents
-from basketry.functions.text import trim_all
+from basketry.functions.text import missing_to_null, trim_all
 from basketry.operators import churn, cleaning, cohorts, customers, facts, forecast, geography, insights, kpi, products
 from basketry.operators import basket, quality
 from basketry.plans.shop import Shop
 from basketry.sources.datasets import write_dataset
-from basketry.sources.extracts import read_extracts
+from basketry.sources.csv_records import DAMAGED, read_csv
+from basketry.sources.extracts import BUSINESS_COLUMNS, extract_path, numbered_extract, read_extracts
 from basketry.sources.scratch import saved, shared_folder
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -94,6 +95,22 @@ def read_clean_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return {t: spark.read.parquet(f"{out}/{t}") for t in TABLE_ORDER}
 
 
+def load_csv_extracts(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Load the five extracts from CSV files in `source` as raw tables in `out`, numbered in file order, for cleaning to read.
+
+    Records with another number of fields than the header go to `out/damaged/<table>`. Returns table_name, row_number and
+    fields of all others, where missing-value tokens are null.
+    """
+    parts = []
+    for table, columns in BUSINESS_COLUMNS.items():
+        records = saved(read_csv(spark, extract_path(source, table, "csv"), columns))
+        records.where(F.col(DAMAGED).isNotNull()).select("row_number", DAMAGED).write.mode("overwrite").parquet(f"{out}/damaged/{table}")
+        loaded = _write_read(spark, numbered_extract(records.where(F.col(DAMAGED).isNull()), table), extract_path(out, table))
+        parts.append(loaded.select(F.lit(table).alias("table_name"), F.col("ingest_seq").alias("row_number"),
+                                   F.array(*[missing_to_null(F.col(c)) for c in columns]).alias("fields")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def rejected_rows(spark: SparkSession, shop: Shop, out: str) -> DataFrame:
     """Write the raw rows that cleaning drops, with all their columns and the reason, to `out/<table>`;
     returns table_name, ingest_seq, key_value and reason of them all."""

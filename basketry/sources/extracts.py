@@ -8,8 +8,11 @@ for orders, order lines and returns, `loaded_at` (landing time, UTC).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.sources.csv_records import DAMAGED, read_csv
+
 # Extract name on disk -> clean table name.
 EXTRACT_NAMES = {
     "customers": "shop_customers",
@@ -51,15 +54,19 @@ def extract_path(base: str, table: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{EXTRACT_NAMES[table]}.{fmt}"
 
 
+def numbered_extract(records: DataFrame, table: str) -> DataFrame:
+    """Records of a CSV extract with the columns of the raw table: their number is the place in the extract, no landing time is known."""
+    known = records.select(*BUSINESS_COLUMNS[table], F.col("row_number").alias("ingest_seq"))
+    return known.withColumn("loaded_at", F.lit(None).cast("timestamp")) if table in _LANDED else known
+
+
 def read_extract(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw extract (`parquet` or `csv` with header) with its all-string schema."""
-    reader = spark.read.schema(RAW_SCHEMAS[table])
+    """Read one raw extract (`parquet` or `csv` with header) with its all-string schema; damaged CSV records are left out."""
     path = extract_path(base, table, fmt)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
     if fmt == "csv":
-        # Keep empty strings as written: missing tokens are resolved by the cleaning step.
-        return reader.option("header", True).option("emptyValue", "").option("nullValue", None).csv(path)
+        return numbered_extract(read_csv(spark, path, BUSINESS_COLUMNS[table]).where(F.col(DAMAGED).isNull()), table)
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
