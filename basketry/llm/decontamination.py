@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-MAX_BENCHMARK_CHARS = 50_000_000
+MAX_BENCHMARK_CHARS = 20_000_000  # about 100 bytes each in every Python worker
 
 # Words are runs of ASCII digits and letters, in lower case, and of anything beyond ASCII.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -25,41 +26,53 @@ def normalised_words(text: str | None) -> list[str]:
 
 
 class PassageFinder:
-    """Finds every window of consecutive benchmark words in a text, in one pass over it."""
+    """Finds every window of consecutive benchmark words in a text, in one pass over it.
 
-    def __init__(self, items: list[tuple], window: int = WINDOW_WORDS):
+    Each different word of the benchmark is two characters to the automaton, so a window takes two states per word, and none
+    has so many ways on that looking for one takes long.
+    """
+
+    def __init__(self, items: Iterable[tuple], window: int = WINDOW_WORDS):
         """`items` are (item id, text) pairs. An item of fewer words than a window is one window; one without words never occurs."""
-        self.owners: dict[str, set[str]] = defaultdict(set)
-        for item, text in items:
-            words = [w for w in normalised_words(text) if w]
-            for k in range(max(1, len(words) - window + 1) if words else 0):
-                self.owners[f" {' '.join(words[k:k + window])} "].add(str(item))
+        self.characters: dict[str, str] = {}
         self.automaton = ahocorasick.Automaton()
-        for passage in self.owners:
-            self.automaton.add_word(passage, passage)
+        for item, text in items:
+            line = "".join(self.characters.setdefault(w, self._character(len(self.characters))) for w in normalised_words(text) if w)
+            size = 2 * min(window, len(line) // 2)
+            owner = (size, frozenset() if item is None else frozenset([str(item)]))
+            for k in range(0, len(line) - size + 1 if line else 0, 2):
+                passage = line[k:k + size]
+                _, others = self.automaton.get(passage, owner)
+                self.automaton.add_word(passage, owner if others <= owner[1] else (size, others | owner[1]))
         self.automaton.make_automaton()
 
+    @staticmethod
+    def _character(number: int) -> str:
+        return chr(0x400 + number // 256) + chr(0x100 + number % 256)
+
     def find(self, text: str | None) -> tuple[int, list[tuple[int, int]], list[str]]:
         """Number of words, hit runs of words as (first, end), and the sorted ids of items with windows in the text."""
         words = [w for w in normalised_words(text) if w]
-        if not words or not self.owners:
+        if not words or not self.characters:
             return len(words), [], []
-        line = f" {' '.join(words)} "
+        line = "".join([self.characters.get(w, "\0\0") for w in words])
         runs: list[tuple[int, int]] = []
         items: set[str] = set()
-        at, word = 0, 0  # `word` words end before position `at`
-        hits = sorted((end - len(passage) + 1, passage) for end, passage in self.automaton.iter(line))
-        for start, passage in hits:
-            word, at = word + line.count(" ", at, start), start
-            end = word + passage.count(" ") - 1
-            if runs and word <= runs[-1][1]:
+        for start, end, owners in sorted(((last + 1 - size) // 2, (last + 1) // 2, owners) for last, (size, owners) in self.automaton.iter(line)):
+            if runs and start <= runs[-1][1]:
                 runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
             else:
-                runs.append((word, end))
-            items |= self.owners[passage]
+                runs.append((start, end))
+            items |= owners
         return len(words), runs, sorted(items)
 
 
+@lru_cache(maxsize=1)
+def _finder(known: Broadcast, window: int) -> PassageFinder:
+    """One automaton for each Python worker, which keeps broadcasts from task to task."""
+    return PassageFinder(known.value, window)
+
+
 def _original_spans(text: str, runs: list[tuple[int, int]]) -> list[dict]:
     """Character offsets in the original text of runs of words."""
     if not runs:
@@ -75,22 +88,19 @@ def passage_search(benchmark: DataFrame, item_col: str = "item_id", text_col: st
     A document word is hit if it lies in any occurrence of a window of `window` consecutive benchmark words.
     The benchmark goes to every task, so its size is checked: beyond `MAX_BENCHMARK_CHARS` this raises
     an error, and the benchmark has to be given in parts. Null texts have no words; items that are repeated or
-    have no text change nothing.
+    have no text change nothing; those without an id hit words but aren't listed.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_CHARS:
         raise ValueError(f"the benchmark has {size} characters; give at most {MAX_BENCHMARK_CHARS} at a time")
-    items = benchmark.where(F.col(text_col).isNotNull() & F.col(item_col).isNotNull())
+    items = benchmark.where(F.col(text_col).isNotNull())
     known = benchmark.sparkSession.sparkContext.broadcast([(r[0], r[1]) for r in items.select(item_col, text_col).collect()])
-    built: list[PassageFinder] = []  # one automaton for each Python worker
 
     @F.pandas_udf("n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>")
     def found(texts: pd.Series) -> pd.DataFrame:
-        if not built:
-            built.append(PassageFinder(known.value, window))
-        rows = []
+        finder, rows = _finder(known, window), []
         for text in texts:
-            n_words, runs, ids = built[0].find(text)
+            n_words, runs, ids = finder.find(text)
             rows.append((n_words, sum(b - a for a, b in runs), ids, _original_spans(text, runs)))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
 

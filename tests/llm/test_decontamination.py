@@ -51,6 +51,13 @@ def test_spans_lie_in_the_original_text(spark):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [2]
 
 
+def test_items_without_id_hit_words_but_are_not_listed(spark):
+    docs = spark.createDataFrame([(1, "say these two words", None, None)], DOCS)
+    benchmark = spark.createDataFrame([(None, "these two"), (7, "two words"), (None, "two words")], "item_id long, text string")
+    row = dc.contamination_report(docs, benchmark).first()
+    assert (row.n_hit, row.n_items, row.items_sha256) == (3, 1, hashlib.sha256(b"7").hexdigest())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text", None, None)], DOCS)
     none = spark.createDataFrame([], "item_id long, text string")
