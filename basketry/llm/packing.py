@@ -34,7 +34,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKE
     def cut(texts: pd.Series) -> pd.Series:
         encoding, out = byte_level_encoding(tokenizer), []
         for text in texts:
-            ids = array("I", encoding.encode(text or "", allowed_special="all"))
+            ids = array("I", encoding.encode(text or ""))
             ids.append(end_id)
             raw, total = memoryview(ids).cast("B"), len(ids)
             starts = [0, *range(total % tokens or tokens, total, tokens)]
@@ -96,7 +96,7 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, per_task: int = ITEMS
     pieces = saved(pieces).withColumn("item", F.monotonically_increasing_id())
     whole = F.col("length") == tokens
     items = pieces.where(~whole).select("item", "length")
-    tasks = max(1, ceil(items.count() / per_task))
+    tasks = max(FAN_IN, ceil(items.count() / per_task))
     placed = saved(_fitted(items, tasks, tokens)).drop("length")
     bins = placed.join(items, "item").groupBy("bin").agg(F.sum("length").alias("length"))
     while tasks > 1:

@@ -10,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from basketry.llm import packing
+from basketry.llm.tokenizer_files import byte_level_encoding
 
 SCHEMA = "doc_id long, text string, length string, bin int"
 
@@ -53,6 +54,14 @@ def test_pieces_and_places(spark):
     assert_gapless(places(got), 64)
 
 
+def test_long_white_space_keeps_its_ids():
+    encode, plain = byte_level_encoding(tokenizer_file()).encode, Tokenizer.from_file(tokenizer_file())
+    for space in (" " * 10_001, " " * 9_999, "\n" * 12_345, "\t \u3000\n" * 5_000):
+        for text in (f"a{space}b", f"{space}é", f"x {space}", f"{space}\n!{space}7<|endoftext|>{space}"):
+            assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+    assert len(encode("a" + " " * 2_000_000 + "b")) > 2
+
+
 def test_kept_ids_make_the_text_again(spark):
     docs = spark.createDataFrame([(1, "one two three four five six seven", None, None)], SCHEMA)
     rows = packing.document_pieces(docs, tokenizer_file(), 4, with_ids=True).orderBy("piece").collect()
