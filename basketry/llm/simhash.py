@@ -108,34 +108,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents are linked when their fingerprints differ in at most `max_bits` bits;
     component_id is the smallest id reachable through links, the document's own
-    included. Equal fingerprints are compared once, whatever number of documents
-    carries them. Rows with a null id get the component of the other documents
-    with their fingerprint, or null if there are none.
+    included. Fingerprints are linked, not ids, so equal ones are compared once, whatever number of documents
+    carries them, and rows without an id link others like any row. component_id is null where no document reachable has an id.
     """
-    hashed = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), words).alias("code")))
-    codes = saved(hashed.groupBy("code").agg(F.min("id").alias("id")))
-    roots = connected_components(fingerprint_links(codes.where("id is not null"), max_bits), "src", "dst")
-    named = codes.join(roots, codes.id == roots.node, "left").select(
-        "code", F.coalesce("component", "id").alias("component_id"))
-    return hashed.join(named, "code").select(
+    classes = _classes(docs, id_col, text_col, words, max_bits)
+    least = classes.groupBy("root").agg(F.min("id").alias("component_id"))
+    named = saved(classes.select("code", "root").distinct().join(least, "root").select("code", "component_id"))
+    return classes.join(named, "code").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
+def _classes(docs: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """(id, code, root) of every document; near-duplicates have the same root, which is one of their fingerprints."""
+    hashed = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), words).alias("code")))
+    codes = saved(hashed.select("code").distinct())
+    roots = connected_components(fingerprint_links(codes.select(F.col("code").alias("id"), "code"), max_bits), "src", "dst")
+    linked = codes.join(roots, codes.code == roots.node, "left").select("code", F.coalesce("component", "code").alias("root"))
+    return saved(hashed.join(linked, "code").select("id", "code", "root"))
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` with one document of each near-duplicate class, that of the smallest id, and its columns unchanged.
 
-    Rows with the same id are one document, of which one row stays. Of documents without an id one stays for each
-    fingerprint that no other document has.
+    Every row is a document of its own: rows with the same id but texts that aren't near-duplicates all stay. Rows without an id
+    stay only where no other of their class has one.
     """
-    classes = saved(near_duplicates(docs, id_col, text_col, **limits))
-    kept = classes.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
-    out = docs.join(kept.where("n = 1").select(id_col), id_col, "left_semi")
-    repeated = saved(kept.where("n > 1").select(id_col))
-    if not repeated.isEmpty():
-        out = out.unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]))
-    nameless = saved(classes.where("component_id is null").select("fingerprint").distinct())
-    if not nameless.isEmpty():
-        mark = "_".join(["code", *docs.columns])  # a name that no column has
-        coded = docs.where(F.col(id_col).isNull()).withColumn(mark, F.lower(F.lpad(F.hex(fingerprint(F.col(text_col))), 16, "0")))
-        out = out.unionByName(coded.join(nameless, coded[mark] == nameless.fingerprint, "left_semi").dropDuplicates([mark]).drop(mark))
-    return out.select(docs.columns)
+    classes = _classes(docs, id_col, text_col, words, max_bits)
+    chosen = saved(classes.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "code")).alias("c")).select("c.*"))
+    repeated = saved(classes.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
+    single = chosen.where("not nameless").join(repeated, "id", "left_anti").select(F.col("id").alias(id_col))
+    out = docs.join(single, id_col, "left_semi").select(docs.columns)
+    # Where an id doesn't name one row, its fingerprint has to be looked at again.
+    unclear = saved(chosen.join(repeated, "id", "left_semi").select("id", "code").unionByName(chosen.where("nameless").select("id", "code")))
+    if unclear.isEmpty():
+        return out
+    ids = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    some = ids.where("id is null").unionByName(ids.join(repeated, "id", "left_semi").select(ids.columns)).withColumn("code", fingerprint(F.col("text"), words))
+    same = (some.id.eqNullSafe(unclear.id)) & (some.code == unclear.code)
+    first = some.join(unclear, same, "left_semi").groupBy("id", "code").agg(F.min_by("row", F.xxhash64("text")).alias("row"))
+    return out.unionByName(first.select("row.*"))

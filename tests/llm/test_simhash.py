@@ -4,6 +4,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from basketry.llm import simhash
 from basketry.llm.components import connected_components
@@ -74,6 +75,20 @@ def test_large_index_entries_lose_no_link(spark):
     assert len(got) == 300
 
 
+def test_rows_without_id_link_others(spark, monkeypatch):
+    codes = {"a": 0, "b": 7, "c": 63, "d": -1}  # made-up fingerprints: only b is near a and c
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, words: F.element_at(F.create_map(*[F.lit(x) for kv in codes.items() for x in kv]), text).cast("long"))
+    rows = [(5, "a", "", 0), (None, "b", "", 0), (2, "c", "", 0), (None, "d", "", 0)]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.fingerprint[-2:], r.component_id or 0) for r in got) == [("00", 2), ("07", 2), ("3f", 2), ("ff", 0)]
+
+
+def test_no_text_is_lost_with_a_repeated_id(spark):
+    rows = [(1, "one text of its own", "", 0), (1, "another text altogether", "", 0), (2, "another text altogether", "", 0), (1, "one text of its own", "", 0)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "another text altogether"), (1, "one text of its own")]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
