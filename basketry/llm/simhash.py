@@ -111,20 +111,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     included. Fingerprints are linked, not ids, so equal ones are compared once, whatever number of documents
     carries them, and rows without an id link others like any row. component_id is null where no document reachable has an id.
     """
-    classes = _classes(docs, id_col, text_col, words, max_bits)
+    hashed, classes = _classes(docs, id_col, text_col, words, max_bits)
     least = classes.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = saved(classes.select("code", "root").distinct().join(least, "root").select("code", "component_id"))
-    return classes.join(named, "code").select(
+    return hashed.join(classes.join(least, "root").select("code", "component_id"), "code").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _classes(docs: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(id, code, root) of every document; near-duplicates have the same root, which is one of their fingerprints."""
+def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(id, code) of every document, and (code, id, root) of every fingerprint: the smallest id that has it, and the same root for all linked ones."""
     hashed = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), words).alias("code")))
-    codes = saved(hashed.select("code").distinct())
+    codes = saved(hashed.groupBy("code").agg(F.min("id").alias("id")))
     roots = connected_components(fingerprint_links(codes.select(F.col("code").alias("id"), "code"), max_bits), "src", "dst")
-    linked = codes.join(roots, codes.code == roots.node, "left").select("code", F.coalesce("component", "code").alias("root"))
-    return saved(hashed.join(linked, "code").select("id", "code", "root"))
+    return hashed, saved(codes.join(roots, codes.code == roots.node, "left").select("code", "id", F.coalesce("component", "code").alias("root")))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -133,9 +131,9 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Every row is a document of its own: rows with the same id but texts that aren't near-duplicates all stay. Rows without an id
     stay only where no other of their class has one.
     """
-    classes = _classes(docs, id_col, text_col, words, max_bits)
+    hashed, classes = _classes(docs, id_col, text_col, words, max_bits)
     chosen = saved(classes.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "code")).alias("c")).select("c.*"))
-    repeated = saved(classes.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
+    repeated = saved(hashed.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
     single = chosen.where("not nameless").join(repeated, "id", "left_anti").select(F.col("id").alias(id_col))
     out = docs.join(single, id_col, "left_semi").select(docs.columns)
     # Where an id doesn't name one row, its fingerprint has to be looked at again.
