@@ -45,11 +45,15 @@ def learn(orders: DataFrame, day: dt.date, valid_statuses=VALID_STATUSES) -> Pip
     """Fit on the same season one year before `day`, whose outcome is known by then; later orders aren't used.
 
     The customers of a growing shop get older from year to year, but about the same share of them leaves. So the model is fitted
-    again with the churned weighted to make the mean probability on `day` last year's share.
+    again with the churned weighted to make the mean probability on `day` last year's share. Where all customers of that time did
+    the same, or there were none, one made-up customer of each kind keeps the model undecided.
     """
-    past = day.replace(year=day.year - 1)
+    past = (day - dt.timedelta(day.day == 29 and day.month == 2)).replace(year=day.year - 1)
     known = with_outcome(buying_habits(orders, past, valid_statuses), orders, past, valid_statuses).withColumn(
         "label", F.col("churned").cast("double"))
+    if known.select("churned").distinct().count() < 2:
+        known = known.unionByName(known.sparkSession.range(2).select(
+            F.lit("").alias("customer_id"), *[F.lit(0.0).alias(c) for c in FEATURES], (F.col("id") == 1).alias("churned"), F.col("id").cast("double").alias("label")))
     steps = [VectorAssembler(inputCols=FEATURES, outputCol="features"),
              LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=50)]
     first = Pipeline(stages=steps).fit(known.withColumn("weight", F.lit(1.0)))

@@ -128,21 +128,28 @@ def sliceable_lines(lines: DataFrame, customers: DataFrame, segments: DataFrame
             .withColumn("order_month", F.date_format("order_month", "yyyy-MM")))
 
 
-def measures_by(lines: DataFrame, *keys: str, valid_statuses=VALID_STATUSES) -> DataFrame:
-    """Report measures for every combination of `keys` among `sliceable_lines`, which may be filtered before.
-
-    Lines are summed per order, then per customer, then per key, so nothing distinct has to be counted and an
-    account with very many orders is one row in the last step.
-    """
+def _order_sums(lines: DataFrame, keys: list[str], valid_statuses=VALID_STATUSES) -> DataFrame:
+    """One row per order and `keys`, with sums of its lines, `valid` and `returned`."""
     is_valid = F.col("order_status").isin(*valid_statuses)
     sums = {"gross_revenue": exact(F.col("gross_line_amount")), "net_line_revenue": exact(F.col("net_line_amount")),
             "gross_profit": exact(F.col("gross_profit")), "sales_line_revenue": F.when(is_valid, exact(F.col("net_line_amount"))),
             "sales_line_units": F.when(is_valid, F.col("quantity")), "sales_line_discount": F.when(is_valid, exact(F.col("discount_amount"))),
             "discounts": F.when(is_valid, cents(F.col("discount"))), "valid_lines": is_valid.cast("int")}
-    add_up = [F.sum(c).alias(c) for c in sums]
-    orders = lines.groupBy(*keys, "customer_id", "order_id").agg(
+    return lines.groupBy(*keys, "customer_id", "order_id").agg(
         *[F.sum(value).alias(name) for name, value in sums.items()],
         F.max(is_valid.cast("int")).alias("valid"), F.count("returned").alias("returned"))
+
+
+_ADDED = ["gross_revenue", "net_line_revenue", "gross_profit", "sales_line_revenue", "sales_line_units", "sales_line_discount", "discounts", "valid_lines"]
+
+
+def _totals(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Report measures per `keys` from the rows of `_order_sums`.
+
+    Orders are summed per customer, then per key, so nothing distinct has to be counted and an
+    account with very many orders is one row in the last step.
+    """
+    add_up = [F.sum(c).alias(c) for c in _ADDED]
     buyers = orders.groupBy(*keys, "customer_id").agg(
         *add_up, F.count(F.lit(1)).alias("all_orders"), F.sum("valid").alias("orders"),
         F.count_if(F.col("returned") > 0).alias("returned_orders"))
@@ -159,11 +166,32 @@ def measures_by(lines: DataFrame, *keys: str, valid_statuses=VALID_STATUSES) ->
         ratio(F.col("repeat_customers"), F.col("customers")).alias("repeat_customer_rate"))
 
 
+def measures_by(lines: DataFrame, *keys: str, valid_statuses=VALID_STATUSES) -> DataFrame:
+    """Report measures for every combination of `keys` among `sliceable_lines`, which may be filtered before."""
+    return _totals(_order_sums(lines, list(keys), valid_statuses), list(keys))
+
+
 def measures_by_slicer(lines: DataFrame, valid_statuses=VALID_STATUSES) -> DataFrame:
-    """`measures_by` for every value of every slicer, one after the other: (slicer, slicer_value, ...)."""
-    pairs = F.array(*[F.struct(F.lit(s).alias("slicer"), F.col(s).alias("slicer_value")) for s in SLICERS])
-    each = lines.select("*", F.explode(pairs).alias("_by")).select("*", "_by.slicer", "_by.slicer_value")
-    return measures_by(each, "slicer", "slicer_value", valid_statuses=valid_statuses)
+    """`measures_by` for every value of every slicer, one after the other: (slicer, slicer_value, ...).
+
+    Lines are summed before they are sliced: once per order for slicers that hold for a whole order, and
+    once per order and product group for the others.
+    """
+    product = ["category", "sub_category", "brand"]
+    whole = [s for s in SLICERS if s not in product]
+    groups = _order_sums(lines, SLICERS, valid_statuses)
+
+    def sliced(rows: DataFrame, slicers: list[str], *ids: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(s).alias("slicer"), F.col(s).alias("slicer_value")) for s in slicers])
+        return rows.select(*ids, *_ADDED, "valid", "returned", F.inline(pairs))
+
+    def per_order(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "customer_id", "order_id").agg(
+            *[F.sum(c).alias(c) for c in _ADDED], F.max("valid").alias("valid"), F.max("returned").alias("returned"))
+
+    ids = ["customer_id", "order_id"]
+    by_product = per_order(sliced(groups, product, *ids), "slicer", "slicer_value")
+    return _totals(sliced(per_order(groups, *whole), whole, *ids).unionByName(by_product), ["slicer", "slicer_value"])
 
 
 def product_revenue_rank(products: DataFrame, lines: DataFrame) -> DataFrame:

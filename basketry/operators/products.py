@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.config import VALID_STATUSES
-from basketry.functions.money import exact, money, ratio, round2
+from basketry.functions.money import cents, exact, money, ratio, round2
 from basketry.operators.cleaning import CLEAN_TABLES_SQL
 from basketry.operators.ranking import with_dense_rank_desc
 from basketry.functions import sqltext as q
@@ -43,6 +43,15 @@ def category_performance(valid_lines: DataFrame) -> DataFrame:
         round2(ratio(F.col("gross_profit"), F.col("revenue"), 100.0)).alias("profit_margin_pct"))
 
 
+def category_discounts(valid_lines: DataFrame) -> DataFrame:
+    """Mean discount of the lines of every category and sub-category, beside what the discounts cost."""
+    sums = valid_lines.groupBy("category", "sub_category").agg(
+        F.sum(cents(F.col("discount"))).alias("discounts"), F.count(F.lit(1)).alias("sold_lines"), F.sum(_disc()).alias("discount_amount"),
+        F.sum(_net()).alias("revenue"))
+    return sums.select("category", "sub_category", ratio(F.col("discounts"), F.col("sold_lines")).alias("average_discount"), "sold_lines",
+                       money(F.col("discount_amount")).alias("discount_amount"), money(F.col("revenue")).alias("revenue"))
+
+
 def revenue_by_category(valid_lines: DataFrame) -> DataFrame:
     """SQL form of the category analysis: revenue, profit, margin and units."""
     sums = valid_lines.groupBy("category", "sub_category").agg(
@@ -258,6 +267,11 @@ CATEGORY_PROFIT_SQL = _with(f"""
 SELECT category, {q.money("sum(profit)")} AS gross_profit, {q.money("sum(net)")} AS revenue
 FROM valid_lines GROUP BY 1""")
 
+CATEGORY_DISCOUNTS_SQL = _with(f"""
+, d AS (SELECT category, sub_category, avg(discount) AS average_discount, count(*) AS sold_lines FROM valid_lines GROUP BY 1, 2)
+SELECT d.*, {q.money("sum(v.disc)")} AS discount_amount, {q.money("sum(v.net)")} AS revenue
+FROM d JOIN valid_lines v ON v.category = d.category AND v.sub_category = d.sub_category GROUP BY ALL""")
+
 _PERF = f""", perf AS (SELECT product_id, any_value(product_name) AS product_name, any_value(category) AS category,
   any_value(sub_category) AS sub_category, any_value(brand) AS brand, sum(net) AS rev, sum(profit) AS prof,
   sum(quantity) AS units_sold, avg(discount) AS avg_d FROM valid_lines GROUP BY product_id),

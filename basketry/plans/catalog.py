@@ -122,6 +122,10 @@ def category_performance(spark: SparkSession, extracts: str) -> DataFrame:
     return products.category_performance(_shop(spark, extracts).valid_lines)
 
 
+def category_discounts(spark: SparkSession, extracts: str) -> DataFrame:
+    return products.category_discounts(_shop(spark, extracts).valid_lines)
+
+
 def revenue_by_category(spark: SparkSession, extracts: str) -> DataFrame:
     return products.revenue_by_category(_shop(spark, extracts).valid_lines)
 

@@ -207,11 +207,13 @@ def run_sql_analysis(spark: SparkSession, tables: dict[str, DataFrame], out: str
 
 
 # exports -------------------------------------------------------------------------------
-def _export(spark: SparkSession, datasets: dict[str, DataFrame], out: str, fmt: str) -> DataFrame:
+def _export(spark: SparkSession, datasets: dict[str, DataFrame], out: str, fmt: str, there: str | None = None) -> DataFrame:
+    """Write every dataset but `there`, which is in its place already; returns (table_name, rows)."""
     counts = []
     for name, df in datasets.items():
         path = f"{out}/{name}"
-        write_dataset(df, path, fmt)
+        if name != there:
+            write_dataset(df, path, fmt)
         reader = spark.read.option("header", True) if fmt == "csv" else spark.read
         counts.append(reader.format(fmt).load(path).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows")))
@@ -247,6 +249,9 @@ def star_schema_datasets(shop: Shop, lines: DataFrame) -> dict[str, DataFrame]:
 
 def star_schema_export(spark: SparkSession, shop: Shop, out: str, fmt: str = "parquet") -> DataFrame:
     """Write the fourteen star-schema datasets to `out/<name>`; returns (table_name, rows)."""
+    if fmt == "parquet":
+        lines = _write_read(spark, shop.sales_lines, f"{out}/fact_sales_lines")
+        return _export(spark, star_schema_datasets(shop, lines), out, fmt, "fact_sales_lines")
     with shared_folder(spark) as work:
         lines = _write_read(spark, shop.sales_lines, f"{work}/lines")
         return _export(spark, star_schema_datasets(shop, lines), out, fmt)

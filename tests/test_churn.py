@@ -29,6 +29,16 @@ def test_scores_rank_customers_and_use_the_past_only(spark, data_dir, tmp_path):
     assert scores.join(blind, "customer_id").where(F.abs(F.col("p") - F.col("churn_probability")) > 0.01).count() == 0
 
 
+def test_shop_without_a_year_of_orders(spark):
+    rows = [("C1", dt.date(2024, 1, 5), "Completed", 10.0), ("C2", dt.date(2024, 2, 1), "Shipped", 5.0)]
+    orders = spark.createDataFrame(rows, "customer_id string, order_date date, order_status string, total_amount double")
+    leap_day = dt.date(2024, 2, 29)
+    scores = churn.score(churn.learn(orders, leap_day), churn.buying_habits(orders, leap_day)).collect()
+    assert [round(r.churn_probability, 3) for r in scores] == [0.5, 0.5]
+    assert churn.score(churn.learn(orders, dt.date(2025, 2, 1)), churn.buying_habits(orders, dt.date(2025, 2, 1))).count() == 2
+    churn.learn(orders.limit(0), leap_day)
+
+
 def test_share_ranked_right(spark):
     scored = spark.createDataFrame([(0.9, True), (0.5, True), (0.5, False), (0.1, False)], "churn_probability double, churned boolean")
     assert churn.ranking_quality(scored).first().ranked_right == (1 + 1 + 0.5 + 1) / 4

@@ -128,6 +128,13 @@ def test_quality_checks(spark):
         ("order_items", 3, "unknown product"), ("order_items", 4, "unknown order")}
 
 
+def test_rows_with_padded_ids_are_listed(spark):
+    raw = extracts(spark, [customer("C1"), customer(" C1", city="rome"), customer("C1 ")])
+    shop = Shop(spark, raw)
+    listed = {(r.ingest_seq, r.reason) for r in quality.rejected_rows(shop)["customers"].collect()}
+    assert listed == {(2, "duplicate key"), (3, "duplicate key")} and shop.customers.count() == 1
+
+
 def test_order_lines_are_read_once_and_dates_are_left_alone(shop, capsys):
     products.category_profit(shop.valid_lines).explain(True)
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
