@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,10 @@ from basketry.llm.language import held_out
 PER_CLASS = 1500  # labelled texts that vote, about so many of each class
 NEIGHBOURS = 15
 DIMENSIONS = 32
-BUCKETS = 2048  # of hashed form trigrams
+FORM_BUCKETS = 2048  # of hashed trigrams of form
+WORD_BUCKETS = 1024  # of hashed words
+WORDS_COUNT = 0.25  # share of the words in a text's features, beside its form
+BUCKETS = FORM_BUCKETS + WORD_BUCKETS
 GOOD = 0.7  # least score of a good text
 _CHUNK = 1 << 20  # words or bytes looked at in one go
 _ROWS = 1024  # texts compared with all voters in one go
@@ -25,18 +29,21 @@ _FORM = bytes(0x61 if b >= 0x80 or chr(b).islower() else 0x41 if chr(b).isupper(
 _AGAIN = b"\x01"  # stands for a word that repeats the one before
 
 
-def form_trigrams(text: str | None) -> np.ndarray:
-    """Shares of a text's trigrams of form, by hash bucket; zeros for a text without words."""
+def text_features(text: str | None) -> np.ndarray:
+    """Shares of a text's trigrams of form and of its words in lower case, by hash bucket; zeros for a text without words."""
     words = (text or "").encode("utf-8", "replace").split()
-    counts = np.zeros(BUCKETS)
+    counts, named = np.zeros(FORM_BUCKETS), np.zeros(WORD_BUCKETS)
     for at in range(0, len(words), _CHUNK):
         part = words[at:at + _CHUNK]
         line = b" ".join([part[0], *(_AGAIN if a == b else b for a, b in zip(part, part[1:]))]).translate(_FORM)
         for start in range(0, len(line), _CHUNK):
             b = np.frombuffer(b" " * (start == 0) + line[start:start + _CHUNK + 2] + b" ", np.uint8).astype(np.uint32)
             mixed = (b[:-2] * np.uint32(40503) + b[1:-1]) * np.uint32(40503) + b[2:]
-            counts += np.bincount((mixed * np.uint32(2654435761)) >> np.uint32(21), minlength=BUCKETS)
-    return counts / max(1.0, counts.sum())
+            counts += np.bincount((mixed * np.uint32(2654435761)) >> np.uint32(21), minlength=FORM_BUCKETS)
+        hashes = np.fromiter(map(crc32, b" ".join(part).lower().split()), np.uint32, len(part))
+        named += np.bincount(hashes % WORD_BUCKETS, minlength=WORD_BUCKETS)
+    shares = [(1 - WORDS_COUNT) * counts / max(1.0, counts.sum()), WORDS_COUNT * named / max(1.0, named.sum())]
+    return np.concatenate(shares)
 
 
 @dataclass
@@ -48,13 +55,13 @@ class Voters:
     labels: np.ndarray
 
     @classmethod
-    def learn(cls, trigrams: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Voters:
-        """Weight trigrams by their rarity among the texts and keep the strongest directions."""
-        rarity = (np.log((1 + len(trigrams)) / (1 + (trigrams > 0).sum(axis=0))) + 1).astype(trigrams.dtype)
-        weighted = np.sqrt(trigrams) * rarity
+    def learn(cls, features: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Voters:
+        """Weight features by their rarity among the texts and keep the strongest directions."""
+        rarity = (np.log((1 + len(features)) / (1 + (features > 0).sum(axis=0))) + 1).astype(features.dtype)
+        weighted = np.sqrt(features) * rarity
         values, directions = np.linalg.eigh(weighted.T @ weighted)
         projection = (rarity[:, None] * directions[:, np.argsort(-values)[:dimensions]]).astype(np.float32)
-        return cls(projection, cls._unit(np.sqrt(trigrams) @ projection), labels.astype(np.float32))
+        return cls(projection, cls._unit(np.sqrt(features) @ projection), labels.astype(np.float32))
 
     @staticmethod
     def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -65,8 +72,8 @@ class Voters:
         """Mean label of each text's most similar voters, weighted by cosine; 0 for a text without words."""
         if not len(self.labels):
             return np.zeros(len(texts))
-        trigrams = np.array([form_trigrams(t) for t in texts]).reshape(-1, BUCKETS)
-        cosine = self._unit(np.sqrt(trigrams) @ self.projection) @ self.vectors.T
+        features = np.array([text_features(t) for t in texts]).reshape(-1, BUCKETS)
+        cosine = self._unit(np.sqrt(features) @ self.projection) @ self.vectors.T
         k = min(neighbours, len(self.labels))
         nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         weights = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 0) ** 4
@@ -88,13 +95,13 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     if not shares:
         return Voters(np.zeros((BUCKETS, 1)), np.zeros((0, 1)), np.zeros(0))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.coalesce(*shares) * 1_000_000)
-    trigrams = F.pandas_udf(lambda texts: pd.Series([form_trigrams(t).astype(np.float32).tobytes() for t in texts]), "binary")
+    features = F.pandas_udf(lambda texts: pd.Series([text_features(t).astype(np.float32).tobytes() for t in texts]), "binary")
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-            .join(F.broadcast(chosen), "id").select("id", "label", trigrams("text").alias("trigrams")).collect())
+            .join(F.broadcast(chosen), "id").select("id", "label", features("text").alias("features")).collect())
     if not rows:
         return Voters(np.zeros((BUCKETS, 1)), np.zeros((0, 1)), np.zeros(0))
-    rows.sort(key=lambda r: (r.id, r.trigrams))
-    found = np.frombuffer(b"".join(r.trigrams for r in rows), np.float32).reshape(len(rows), -1)
+    rows.sort(key=lambda r: (r.id, r.features))
+    found = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), -1)
     return Voters.learn(found, np.array([r.label for r in rows]))
 
 
