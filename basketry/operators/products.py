@@ -268,7 +268,7 @@ SELECT category, {q.money("sum(profit)")} AS gross_profit, {q.money("sum(net)")}
 FROM valid_lines GROUP BY 1""")
 
 CATEGORY_DISCOUNTS_SQL = _with(f"""
-, d AS (SELECT category, sub_category, avg(discount) AS average_discount, count(*) AS sold_lines FROM valid_lines GROUP BY 1, 2)
+, d AS (SELECT category, sub_category, CAST(sum(CAST(discount AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS average_discount, count(*) AS sold_lines FROM valid_lines GROUP BY 1, 2)
 SELECT d.*, {q.money("sum(v.disc)")} AS discount_amount, {q.money("sum(v.net)")} AS revenue
 FROM d JOIN valid_lines v ON v.category = d.category AND v.sub_category = d.sub_category GROUP BY ALL""")
 
