@@ -46,6 +46,15 @@ def text_features(text: str | None) -> np.ndarray:
     return np.concatenate(shares)
 
 
+def _strongest_directions(rows: np.ndarray, count: int) -> np.ndarray:
+    """The first right singular vectors of `rows` as columns, by repeated multiplication of a few more than `count` vectors."""
+    start = np.random.default_rng(0).standard_normal((rows.shape[1], min(count + 16, *rows.shape)))
+    basis = np.linalg.qr(start.astype(rows.dtype))[0]
+    for _ in range(12):
+        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
+    return basis @ np.linalg.svd(rows @ basis, full_matrices=False)[2][:count].T
+
+
 @dataclass
 class Voters:
     """Labelled texts as unit vectors, and the projection that takes a text among them."""
@@ -59,8 +68,7 @@ class Voters:
         """Weight features by their rarity among the texts and keep the strongest directions."""
         rarity = (np.log((1 + len(features)) / (1 + (features > 0).sum(axis=0))) + 1).astype(features.dtype)
         weighted = np.sqrt(features) * rarity
-        values, directions = np.linalg.eigh(weighted.T @ weighted)
-        projection = (rarity[:, None] * directions[:, np.argsort(-values)[:dimensions]]).astype(np.float32)
+        projection = (rarity[:, None] * _strongest_directions(weighted, dimensions)).astype(np.float32)
         return cls(projection, cls._unit(np.sqrt(features) @ projection), labels.astype(np.float32))
 
     @staticmethod
