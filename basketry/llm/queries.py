@@ -70,8 +70,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page as it is read back from web archives through their index."""
+    """Every page as it is read back from web archives, where its URL is looked up in their index."""
     with shared_folder(spark) as path:
-        warc.write_archives(_table(spark, folder, "pages"), f"{path}/archives")
+        pages = _table(spark, folder, "pages")
+        warc.write_archives(pages, f"{path}/archives")
         warc.write_index(spark, f"{path}/archives", f"{path}/index")
-        return saved(warc.read_captures(spark, f"{path}/index"))
+        return saved(warc.find_captures(pages, f"{path}/index"))

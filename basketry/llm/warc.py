@@ -13,7 +13,9 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -26,6 +28,7 @@ from basketry.sources.scratch import saved
 
 LEAST_SHARED = 100  # bytes from which a repeated payload is stored once
 SENT_DIGESTS = 500_000  # repeated payloads whose digests are sent to all tasks; more are joined by a shuffle
+SENT_BLOCKS = 200_000  # blocks whose keys are sent to all tasks at a time
 BLOCK_LINES = 3000
 _END = "\r\n\r\n"
 
@@ -102,14 +105,15 @@ def capture(archive: str, stream: io.BufferedReader, offset: int) -> dict:
 
 
 def url_key(url: str | None) -> str:
-    """Sort key of a URL: `https://www.Shop.example.org/a?b` is `org,example,shop)/a?b`. Null is empty."""
+    """Sort key of a URL: `https://www.Shop.example.org/a?b` is `org,example,shop)/a?b`. Null is empty, line breaks are as in archives."""
+    url = (url or "").replace("\r", "%0D").replace("\n", "%0A")
     try:
-        parts = urlsplit((url or "").strip())
+        parts = urlsplit(url.strip())
         host = (parts.hostname or "").removeprefix("www.")
         port = f":{parts.port}" if parts.port not in (None, 80, 443) else ""
     except ValueError:  # no valid address; it is sorted as it stands
-        return url or ""
-    return f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}" + f"?{parts.query}" * bool(parts.query) if host else url or ""
+        return url
+    return f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}" + f"?{parts.query}" * bool(parts.query) if host else url
 
 
 def write_index(spark: SparkSession, archives: str, path: str, block_lines: int = BLOCK_LINES) -> None:
@@ -176,15 +180,11 @@ class CaptureIndex:
         return found
 
 
-def read_captures(spark: SparkSession, index: str) -> DataFrame:
-    """Every indexed capture, read from its archive: page_id, payload_bytes, payload_digest, record_type, refers_to, url."""
-    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+_CAPTURE = {"page_id": "long", "payload_bytes": "long", "payload_digest": "string", "record_type": "string", "refers_to": "long", "url": "string"}
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lines in batch["lines"]:
-                yield pd.DataFrame([row[2:4] for row in _entries(lines)], columns=["archive", "offset"])
 
+def _read(places: DataFrame) -> DataFrame:
+    """The captures at `places` (archive, offset), read archive by archive."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -192,9 +192,54 @@ def read_captures(spark: SparkSession, index: str) -> DataFrame:
                 with _open(archive) as stream:
                     for offset in sorted(part["offset"]):
                         found = capture(archive, stream, offset)
-                        rows.append([found[name] for name in names])
-            yield pd.DataFrame(rows, columns=names, dtype=object)
+                        rows.append([found[name] for name in _CAPTURE])
+            yield pd.DataFrame(rows, columns=list(_CAPTURE), dtype=object)
 
-    places = spark.read.parquet(index).select("lines").mapInPandas(listed, "archive string, offset long")
     return (places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(
-        read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"))
+        read, ", ".join(f"{name} {kind}" for name, kind in _CAPTURE.items())))
+
+
+def _places(blocks: DataFrame) -> DataFrame:
+    """(block, key, archive, offset) of every capture listed in `blocks`."""
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, lines in zip(batch["block"], batch["lines"]):
+                yield pd.DataFrame([(number, key, archive, offset) for key, _, archive, offset, _ in _entries(lines)], columns=["block", "key", "archive", "offset"])
+
+    return blocks.select("block", "lines").mapInPandas(listed, "block long, key string, archive string, offset long")
+
+
+def read_captures(spark: SparkSession, index: str) -> DataFrame:
+    """Every indexed capture, read from its archive: page_id, payload_bytes, payload_digest, record_type, refers_to, url."""
+    return _read(_places(spark.read.parquet(index)))
+
+
+def find_captures(urls: DataFrame, index: str, url_col: str = "url", sent_blocks: int = SENT_BLOCKS) -> DataFrame:
+    """The captures of all URLs in a table, in the columns of `read_captures`; each capture comes once, however often its URL is asked for.
+
+    Tasks search the directory for the blocks that may list a URL. Only these are unpacked, and only the captures found
+    there are read. A directory of more than `sent_blocks` blocks is searched part by part, so what tasks get stays small.
+    """
+    spark = urls.sparkSession
+    blocks = spark.read.parquet(index)
+    keys = saved(urls.select(F.pandas_udf(lambda part: part.map(url_key), "string")(F.col(url_col)).alias("key")).distinct())
+    directory = blocks.select("first_key", "last_key", "block").orderBy("first_key", "last_key", "block").toLocalIterator()
+    found = [keys.select(F.lit(0).cast("long").alias("block"), "key").limit(0)]
+    while part := list(islice(directory, sent_blocks)):
+        found.append(keys.where(F.col("key").between(part[0].first_key, part[-1].last_key)).mapInPandas(_search(spark, part), "block long, key string"))
+    wanted = saved(reduce(DataFrame.unionByName, found))
+    places = _places(blocks.join(wanted.select("block").distinct(), "block", "left_semi"))
+    return _read(places.join(wanted, ["block", "key"], "left_semi").select("archive", "offset"))
+
+
+def _search(spark: SparkSession, directory: list):
+    """Function of batches of keys that gives the numbers of the blocks whose range holds them, by binary search."""
+    sent = spark.sparkContext.broadcast(tuple([row[k] for row in directory] for k in range(3)))
+
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, last, numbers = sent.value
+        for batch in batches:
+            yield pd.DataFrame([(number, key) for key in batch["key"] for number in numbers[bisect_left(last, key):bisect_right(first, key)]],
+                               columns=["block", "key"])
+
+    return searched

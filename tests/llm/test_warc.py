@@ -41,6 +41,14 @@ def test_every_page_comes_back(spark, index):
     assert got == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("sent_blocks", [3, 1000])
+def test_lookup_of_many_urls(spark, index, sent_blocks):
+    find = lambda urls: sorted((r.page_id or 0 for r in warc.find_captures(spark.createDataFrame([(u,) for u in urls], "url string"), index, sent_blocks=sent_blocks).collect()))
+    assert find([p[1] for p in PAGES]) == sorted(p[0] or 0 for p in PAGES)
+    assert find(["http://hot.example.com/7", "http://nowhere.org", "http://example.org/a?b=1", "http://hot.example.com/7", None]) == [5, 6, 7, 9, 9, 107, 147, 187, 227, 267]
+    assert find([]) == []
+
+
 def test_lookup_finds_all_captures_of_a_url(spark, index):
     found = warc.CaptureIndex(spark, index)
     assert len(found.numbers) > 5
