@@ -57,7 +57,7 @@ def _until(value: str, key: str, row: tuple | None) -> Column:
     return (F.col(value) < F.lit(row[0])) | ((F.col(value) == F.lit(row[0])) & (F.col(key) <= F.lit(row[1])))
 
 
-def rows_at(df: DataFrame, value: str, key: str, positions: list[int], few: int = 10_000) -> list[tuple]:
+def rows_at(df: DataFrame, value: str, key: str, positions: list[int], few: int = 50_000) -> list[tuple]:
     """(`value`, `key`) of the rows at some 1-based `positions` of the order of both, which must be unique.
 
     Nothing is sorted as a whole. Each position lies in a range of rows, at first all. Samples propose narrower ranges, and
