@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from basketry.llm.components import connected_components
 from basketry.sources.scratch import saved
 
 COSINE = 0.93
+SQUARE = 8  # blocks along each side of a square whose pairs are compared together
 BLOCK = 2048  # vectors of one label that a task compares with as many others
 SIGMAS = 6.0  # width of the confidence bounds; a link is missed with a chance of about one in a billion
 
@@ -79,22 +82,33 @@ def _encoded(embeddings: pd.Series) -> pd.DataFrame:
 
 
 def _compared(cosine: float):
-    """Function of two blocks of encoded vectors: how many links each vector has, and links that connect them."""
+    """Function of a square of blocks of encoded vectors: how many links its vectors have there, and links that connect them.
+
+    The square holds the pairs of one block from band `low` and one from band `high` of `SQUARE` blocks each.
+    """
 
     def matrix(parts, kind):
         return np.frombuffer(b"".join(parts), kind).reshape(len(parts), -1)
 
+    def pairs(numbers: list[int], low: int, high: int) -> Iterator[tuple[int, int]]:
+        for i, first in enumerate(numbers):
+            yield from ((i, j) for j in range(i, len(numbers)) if (first // SQUARE, numbers[j] // SQUARE) == (low, high))
+
     @F.pandas_udf("counts array<struct<id:long,n:long>>, links array<struct<src:long,dst:long>>")
-    def compared(same: pd.Series, ids: pd.Series, units: pd.Series, bits: pd.Series, factors: pd.Series,
-                 other_ids: pd.Series, other_units: pd.Series) -> pd.DataFrame:
+    def compared(low: pd.Series, high: pd.Series, numbers: pd.Series, ids: pd.Series, units: pd.Series, bits: pd.Series, factors: pd.Series) -> pd.DataFrame:
         out = []
-        for own, a, u, b, f, c, v in zip(same, ids, units, bits, factors, other_ids, other_units):
-            close = close_pairs(matrix(u, np.float64), matrix(v, np.float64), matrix(b, np.uint8), np.asarray(f), cosine)
-            if own:
-                np.fill_diagonal(close, False)
-            totals = [(a, close.sum(axis=1))] + [(c, close.sum(axis=0))] * (not own)
-            out.append(([{"id": int(i), "n": int(n)} for part, sums in totals for i, n in zip(part, sums) if n],
-                        [{"src": int(a[i]), "dst": int(c[k])} for i, k in spanning_links(close)]))
+        for a, b, blocks, names, *parts in zip(low, high, numbers, ids, units, bits, factors):
+            vectors, codes = ([matrix(part, kind) for part in parts[k]] for k, kind in enumerate((np.float64, np.uint8)))
+            totals, links = [np.zeros(len(part), np.int64) for part in names], []
+            for i, j in pairs(list(blocks), a, b):
+                close = close_pairs(vectors[i], vectors[j], codes[i], np.asarray(parts[2][i]), cosine)
+                if i == j:
+                    np.fill_diagonal(close, False)
+                else:
+                    totals[j] += close.sum(axis=0)
+                totals[i] += close.sum(axis=1)
+                links += [{"src": int(names[i][r]), "dst": int(names[j][c])} for r, c in spanning_links(close)]
+            out.append(([{"id": int(v), "n": int(n)} for part, sums in zip(names, totals) for v, n in zip(part, sums) if n], links))
         return pd.DataFrame(out, columns=["counts", "links"])
 
     return compared
@@ -106,7 +120,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, block: in
     Vectors are linked when their cosine, in double precision, is at least `cosine`.
     n_links counts the other vectors linked directly, component_id is the smallest vec_id reachable,
     and one vector of each component is kept. A label's vectors are dealt into blocks of about `block`, and every two blocks are
-    compared in a row of their own; a row returns counts and a spanning forest, never its pairs.
+    compared, `SQUARE` times `SQUARE` pairs in a row; a row returns counts and spanning forests, never its pairs.
 
     A vector that is null, zero, or holds null or non-finite components has no links, nor has one
     without a label or with another number of components. Rows with the same vec_id are one vector, the smallest
@@ -120,13 +134,16 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, block: in
     usable = coded.where("label is not null and code.factor is not null").select("vec_id", "label", "size", "code.*")
     sizes = usable.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     dealt = usable.join(sizes, ["label", "size"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    blocks = saved(dealt.groupBy("label", "size", "block").agg(
-        F.sort_array(F.collect_list(F.struct("vec_id", "unit", "bits", "factor"))).alias("rows")))
-    others = blocks.select("label", "size", F.col("block").alias("other"), F.col("rows").alias("more"))
-    pairs = blocks.join(others, ["label", "size"]).where("block <= other").repartition("label", "size", "block", "other")
-    found = saved(pairs.select(_compared(cosine)(
-        F.expr("block = other"), *(F.col(f"rows.{c}") for c in ("vec_id", "unit", "bits", "factor")),
-        F.col("more.vec_id"), F.col("more.unit")).alias("found")))
+    blocks = dealt.groupBy("label", "size", "block", F.ceil(F.col("blocks") / SQUARE).cast("int").alias("bands")).agg(
+        F.sort_array(F.collect_list(F.struct("vec_id", "unit", "bits", "factor"))).alias("rows"))
+    # A block goes to each square of its band, not to each pair, and squares are compared in a row each.
+    band = F.floor(F.col("block") / SQUARE).cast("int")
+    sent = blocks.select("label", "size", "block", "rows", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("other")).select(
+        "label", "size", F.least(band, "other").alias("low"), F.greatest(band, "other").alias("high"), F.struct("block", "rows").alias("part"))
+    squares = sent.groupBy("label", "size", "low", "high").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    field = lambda name: F.transform("parts", lambda part: part["rows"][name])
+    found = saved(squares.select(_compared(cosine)(
+        "low", "high", F.col("parts.block"), *(field(c) for c in ("vec_id", "unit", "bits", "factor"))).alias("found")))
     counts = found.select(F.explode("found.counts").alias("c")).groupBy(F.col("c.id").alias("vec_id")).agg(F.sum("c.n").alias("n"))
     roots = connected_components(found.select(F.explode("found.links").alias("l")).select("l.src", "l.dst"), "src", "dst")
     linked = (coded.select("vec_id").join(counts, "vec_id", "left")
