@@ -124,11 +124,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, block: in
 
     A vector that is null, zero, or holds null or non-finite components has no links, nor has one
     without a label or with another number of components. Rows with the same vec_id are one vector, the smallest
-    by label and components. Rows without vec_id have no links and are kept.
+    by label and components, with a label if any has one. Rows without vec_id have no links and are kept.
     """
     encoded = F.pandas_udf(_encoded, "unit binary, bits binary, factor double")
     named = vectors.select("vec_id", "label", "embedding")
-    single = named.where("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v"))
+    single = named.where("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct(F.col("label").isNull().alias("unlabelled"), "label", "embedding")).alias("v"))
     coded = saved(single.select("vec_id", F.col("v.label").alias("label"), F.size("v.embedding").alias("size"),
                                 encoded(F.col("v.embedding")).alias("code")))
     usable = coded.where("label is not null and code.factor is not null").select("vec_id", "label", "size", "code.*")

@@ -35,7 +35,7 @@ def test_links_equal_those_of_all_pairs(spark, block):
     want = plain(rows)
     bad = [(2000, None, 0, "", 1), (2001, [0.0] * 48, 0, "", 1), (2002, [None] + [1.0] * 47, 0, "", 1), (2003, [], 0, "", 1),
            (2004, [float("nan")] * 48, 0, "", 1), (2005, [float("inf")] * 48, 0, "", 1), (2006, [1.0, 2.0], 0, "", 1)]
-    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows + bad + rows[:3], SCHEMA), block=block).collect()
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows + bad + rows[:3] + [(r[0], r[1], None, "", 1) for r in rows[:9]], SCHEMA), block=block).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want | {r[0]: (0, r[0]) for r in bad}
     assert len(got) == len(want) + len(bad) and all(r.kept == (r.vec_id == r.component_id) for r in got)
     assert max(n for n, _ in want.values()) > 3
