@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 
 from basketry.config import PRIMARY_KEYS, TABLE_ORDER
 from basketry.plans.shop import Shop
-from basketry.sources.scratch import saved
+from basketry.sources.scratch import path_exists, saved
 
 MONTH = "order_month"
 _CHANGES = "table_name string, key_value string, change string, changed_columns array<string>, old_month date, new_month date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
-
-
 def _finished(spark: SparkSession, path: str) -> bool:
     """Whether a dataset was written to `path` to its end."""
-    return _exists(spark, f"{path}/_SUCCESS")
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def by_month(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -77,7 +72,7 @@ def refresh_clean_tables(shop: Shop, out: str, load: str) -> DataFrame:
         new = by_month(shop.clean_tables())
         new = {name: saved(new[name]) for name in TABLE_ORDER}
         if not _finished(spark, listed):
-            old = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in new.items() if _exists(spark, f"{out}/{name}")}
+            old = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in new.items() if path_exists(spark, f"{out}/{name}")}
             parts = [table_changes(name, old.get(name), df) for name, df in new.items()]
             reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(listed)
         changes = spark.read.schema(_CHANGES).parquet(listed)

@@ -32,6 +32,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
 @contextmanager
 def shared_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder beside the session's checkpoints, which all machines share; it is removed at the end."""

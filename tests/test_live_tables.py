@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from basketry.sources.extracts import CUSTOMER_CHANGES_SCHEMA
+from basketry.streaming import daily_sales
 from basketry.streaming.daily_sales import live_daily_sales
 from basketry.streaming.place_history import customer_place_history, order_places, place_history
 from tests.fixtures import item, order, raw
@@ -25,6 +29,28 @@ def test_daily_sales_follow_late_and_corrected_rows(spark, tmp_path):
     want = {"2025-02-02": (1, 2, 20.0), "2025-02-01": (1, 4, 11.8)}
     assert call() == want
     assert call() == want
+    land("orders", [order("O5", "C1", "2025-02-03")], "c")
+    land("order_items", [item("I1", "O5", "A", "2", ingest_seq=0), item("I5", "O5", "A")], "c")  # I1 moves to another order
+    assert call() == {"2025-02-01": (1, 4, 11.8), "2025-02-03": (1, 3, 30.0)}
+    written = spark.read.parquet(folder("out/daily_sales")).groupBy("load").agg(F.sort_array(F.collect_list(F.col("order_date").cast("string"))))
+    assert dict(written.collect()) == {1: ["2025-02-01"], 2: ["2025-02-01", "2025-02-02"], 3: ["2025-02-02", "2025-02-03"]}
+
+
+def test_daily_sales_after_a_stop(spark, tmp_path, monkeypatch):
+    folder = lambda name: str(tmp_path / name)
+    call = lambda: live_daily_sales(spark, folder("orders"), folder("items"), folder("out")).collect()
+    land = lambda table, rows, part: raw(spark, table, rows).coalesce(1).write.parquet(f"{folder(part)}/{table}{len(rows)}")
+    land("orders", [order("O1", "C1", "2025-02-01")], "orders")
+    land("order_items", [item("I1", "O1", "A", "2")], "items")
+    before = call()
+    land("order_items", [item("I2", "O1", "A", "3"), item("I3", "O1", "A", "4")], "items")
+    with monkeypatch.context() as broken:
+        broken.setattr(daily_sales, "sales_changes", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            call()
+    assert daily_sales.read_daily_sales(spark, folder("out")).collect() == before
+    land("orders", [order("O2", "C1", "2025-02-01"), order("O3", "C1", "2025-02-01"), order("O1", "C1", "2025-02-01", ingest_seq=9)], "orders")
+    assert [tuple(r)[1:] for r in call()] == [(1, 9, 90.0)]
 
 
 def test_place_history(spark, tmp_path):
