@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -36,6 +37,17 @@ def test_pairs_match_brute_force(spark):
     assert [(r.product_a, r.product_b) for r in top] == [("mug", "tea"), ("mug", "spoon"), ("n0", "n1")]
 
 
+def test_most_frequent_pairs_of_many_orders(spark):
+    rng = random.Random(3)
+    orders = {f"O{k:03}": {f"n{min(rng.randrange(60), rng.randrange(60), rng.randrange(60)):02}" for _ in range(rng.randrange(1, 7))} for k in range(400)}
+    lines = _lines(spark, orders)
+    counts = Counter(pair for names in orders.values() for pair in itertools.combinations(sorted(names), 2))
+    first = {pair: min(o for o, names in orders.items() if names >= set(pair)) for pair in counts}
+    for n in (1, 5, 40, 5000):
+        want = sorted(counts, key=lambda pair: (-counts[pair], first[pair], pair))[:n]
+        assert [(r[0], r[1]) for r in market_basket_pairs(lines, n).collect()] == want
+
+
 def test_discount_buckets(spark):
     ds = [0.0, 0.005, 0.10, 0.11, 0.20, 0.21, -0.005, -0.02]
     rows = [(f"O{i}", "x", 1, d, 10.0 * (1 - d), 10.0, 10.0 * d, 1.0) for i, d in enumerate(ds)]
