@@ -41,6 +41,20 @@ def test_report_equals_plain_search(spark):
     assert {r.doc_id: tuple(r)[1:6] for r in got} == {i: plain_report(t, items) for i, t in enumerate(texts)}
 
 
+def test_windows_of_any_size_equal_plain_search():
+    rng = random.Random(5)
+    for case in range(300):
+        window, vocabulary = rng.choice([1, 2, 3, 5, 10]), "a b c d e".split()[:rng.choice([1, 2, 5])]
+        some = lambda most: " ".join(rng.choices(vocabulary, k=rng.randrange(most)))
+        items = [(rng.choice([None, 1, 2, 3, 4]), some(3 * window)) for _ in range(rng.randrange(6))]
+        finder = dc.PassageFinder(items, window)
+        for text in [some(40) + " new " + some(10) for _ in range(4)] + [items[0][1] if items else "", None]:
+            n_words, runs, found = finder.find(text)
+            want = plain_report(text, items, window)
+            assert (n_words, sum(b - a for a, b in runs)) == want[:2], (case, window, items, text)
+            assert hashlib.sha256(",".join(found).encode()).hexdigest() == plain_report(text, [i for i in items if i[0]], window)[3]
+
+
 def test_spans_lie_in_the_original_text(spark):
     passage = "One, two; three FOUR five six seven eight nine ten"
     docs = spark.createDataFrame([(1, f"É!  Before {passage}. After", None, None), (2, "clean", None, None)], DOCS)
