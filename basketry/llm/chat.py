@@ -32,12 +32,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     `turns` has a row (conv_id, turn, role, text) for each message. Messages are sorted by turn, ties by role and
     text, and neighbours of the same role become one turn. A null text or role is empty; repeated rows
-    are messages of their own; rows without conv_id form one conversation. `segments` cuts `formatted` into (text, loss) pieces, in order;
+    are messages of their own; a row without conv_id is a conversation of its own. `segments` cuts `formatted` into (text, loss) pieces, in order;
     loss is true for the texts of the assistant and false for everything else.
     """
-    rows = turns.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
-                                            _escaped(F.coalesce("text", F.lit(""))).alias("text")).alias("message"))
-    sorted_rows = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("message")).alias("m"))
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("_alone")
+    rows = turns.select("conv_id", alone, F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
+                                                   _escaped(F.coalesce("text", F.lit(""))).alias("text")).alias("message"))
+    sorted_rows = rows.groupBy("conv_id", "_alone").agg(F.sort_array(F.collect_list("message")).alias("m"))
     starts = sorted_rows.withColumn("starts", F.expr(
         "filter(sequence(0, size(m) - 1), i -> i = 0 or m[i].role <> m[greatest(i - 1, 0)].role)"))
     merged = starts.withColumn("merged", F.expr(

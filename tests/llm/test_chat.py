@@ -42,5 +42,11 @@ def test_layout_and_mask(spark):
     assert [s.text for s in row.segments if s.loss] == ["A<\\|", "B"]
 
 
+def test_rows_without_conversation_stay_apart(spark):
+    rows = [(None, 0, "user", "Q"), (None, 1, "assistant", "A"), (None, 1, "assistant", "A"), (3, 0, "user", "Q")]
+    got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(str(r.conv_id) + r.formatted[:9] for r in got) == ["3<|turn:us", "None<|turn:as", "None<|turn:as", "None<|turn:us"]
+
+
 def test_empty_table(spark):
     assert chat.conversation_report(spark.createDataFrame([], SCHEMA)).collect() == []
