@@ -9,6 +9,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
+def default_checkpoint_dir(master: str, warehouse: str) -> str:
+    """`checkpoints` in the warehouse; an error on a cluster whose warehouse is Spark's default folder on the driver's own disk."""
+    if not master.startswith("local") and warehouse.startswith("file:") and warehouse.rstrip("/").endswith("/spark-warehouse"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return warehouse.rstrip("/") + "/checkpoints"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
@@ -19,7 +26,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+        sc.setCheckpointDir(configured or default_checkpoint_dir(sc.master, spark.conf.get("spark.sql.warehouse.dir")))
     return sc.getCheckpointDir()
 
 
