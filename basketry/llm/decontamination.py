@@ -40,7 +40,7 @@ class PassageFinder:
     """Finds every window of consecutive benchmark words in a text, in one pass over it.
 
     The automaton holds blocks of half a window, so placed in each item that every window contains one whole. Only around a
-    block that occurs in a text are its windows compared with those of the benchmark. That takes a tenth of the memory that all
+    block that occurs in a text are its windows compared with those of the benchmark. That takes far less memory than all
     windows would take as patterns. Each different word of the benchmark is two characters to the automaton, so that no
     state has so many ways on that looking for one takes long.
     """
