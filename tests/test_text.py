@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from basketry.functions.text import missing_to_null, title_form
+from basketry.functions.parse import parse_calendar_date
+from basketry.functions.text import missing_to_null, title_form, trim_all
 
 
 def test_title_form_cases(spark):
@@ -23,3 +24,16 @@ def test_missing_tokens(spark):
     df = spark.createDataFrame([(v,) for v in values], "x string")
     got = [r.y for r in df.select(missing_to_null(F.col("x")).alias("y")).collect()]
     assert got == [None] * 9 + [" NA", "na", "x", None]
+
+
+def test_trim_takes_every_kind_of_white_space(spark):
+    spaces = "\t\n\v\f\r \x85\xa0      　"
+    cases = [(spaces + "a b" + spaces, "a b"), ("​a\x1c", "​a\x1c"), (spaces, ""), (None, None)]
+    got = spark.createDataFrame(cases, "x string, want string").select(trim_all(F.col("x")).alias("got"), "want").collect()
+    assert [r.got for r in got] == [r.want for r in got]
+
+
+def test_calendar_dates(spark):
+    cases = [("2022-7-4", "2022-07-04"), ("2024-02-29", "2024-02-29"), ("2023-02-29", None), ("2024-02-01\n", None), ("2024-13-01", None), (None, None)]
+    got = spark.createDataFrame(cases, "x string, want string").select(parse_calendar_date(F.col("x")).cast("string").alias("got"), "want").collect()
+    assert [r.got for r in got] == [r.want for r in got]
