@@ -7,7 +7,7 @@ import pytest
 from basketry.plans import catalog
 
 
-@pytest.mark.parametrize("name", ["business_insights", "measures_in_selection"])
+@pytest.mark.parametrize("name", ["business_insights", "measures_in_selection", "measures_by_slicer"])
 def test_extracts_are_cleaned_once(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(catalog, "_written", lambda spark, df, *rest: df)
     files = getattr(catalog, name)(spark, f"{data_dir}/sf0.001").inputFiles()
