@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from basketry.sources.scratch import saved
 
-SAMPLE_DOCS = 20_000  # different texts whose candidates are learned from, about
 PRECISION = 0.9  # least share of right candidates among those selected while calibrating
 
 # What each kind looks like. Starts are tied to the start of a run or the end of the last match, and
@@ -154,8 +153,8 @@ def _read_trees(description: str) -> list[tuple[float, tuple | float]]:
     return [(float(line.split("weight ")[1].rstrip("):")), node(lines)) for line in lines]
 
 
-def fit(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS, precision: float = PRECISION) -> Judge:
-    """Learn which candidates are personal from about `sample_docs` different texts, chosen by a hash of the text.
+def fit(docs: DataFrame, text_col: str = "text", precision: float = PRECISION) -> Judge:
+    """Learn which candidates are personal from all texts, each different one once.
 
     No one has to label anything: candidates are right where a rule confirms them (a valid address or number, a
     string that is named as a credential), and wrong elsewhere. The trees see none of these
@@ -164,9 +163,7 @@ def fit(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS,
     """
     text = F.col("text")
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    total = texts.agg(F.countDistinct(F.xxhash64("text"))).first()[0]
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(min(1.0, sample_docs / max(total, 1)) * 1_000_000)).distinct()
-    found = sample.select("text", F.concat(*[_kind_spans(text, kind) for kind in BASE]).alias("sure"))
+    found = texts.select("text", F.concat(*[_kind_spans(text, kind) for kind in BASE]).alias("sure"))
 
     def example(kind: str, c: Column) -> Column:
         right = _overlaps(F.col("sure"), c)
@@ -175,16 +172,19 @@ def fit(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS,
         return F.struct(F.lit(kind).alias("kind"), right.cast("double").alias("label"), F.array(*_features(c)).alias("x"),
                         (F.pmod(F.xxhash64(c["value"]), F.lit(2)) == 0).alias("fits"))
 
-    # Candidates are judged inside their text's row, so that each becomes a small row of its own.
+    # Candidates are judged inside their text's row, so that each becomes a small row of its own. Copies of a text count
+    # once, and candidates of the same form become one row with their number as its weight.
     examples = F.concat(*[F.transform(_kind_spans(text, kind), lambda c: example(kind, c)) for kind in GENERATORS])
-    rows = saved(found.select(F.explode(examples).alias("e")).select("e.*").repartition(4))
+    once = found.select(F.xxhash64("text").alias("id"), F.posexplode(examples).alias("place", "e")).select("id", "place", "e.*").distinct()
+    rows = saved(once.groupBy("kind", "label", "x", "fits").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     fitted = rows.where("fits")
     if len(fitted.select("label").distinct().take(2)) < 2:
         return Judge([], {})
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(fitted.select("label", array_to_vector("x").alias("features")))
+    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7, weightCol="weight").fit(
+        fitted.select("label", "weight", array_to_vector("x").alias("features")))
     judge = Judge(_read_trees(model.toDebugString), {})
     steps = (rows.where("not fits").groupBy("kind", F.floor(judge.score(F.col("x")) * 100).alias("percent"))
-             .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect())
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect())
     for kind in GENERATORS:
         right = n = 0
         for step in sorted((s for s in steps if s.kind == kind and s.percent >= 50), key=lambda s: -s.percent):

@@ -96,3 +96,10 @@ def test_nothing_to_learn_from(spark):
     assert pii.personal_data_report(docs).first().spans == "email:5:11"
     assert pii.redact(docs, pii.fit(docs)).first().text == "mail [EMAIL]"
     assert pii.personal_data_report(docs.limit(0)).collect() == []
+
+
+def test_every_text_is_learned_from(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(pii, "saved", lambda df: kept.append(sum(r.weight for r in df.collect())) or df)
+    pii.fit(spark.range(30_000).selectExpr("concat('page ', id) AS text"))
+    assert kept == [30_000]
