@@ -25,3 +25,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_run_packs_what_is_left(spark, data_dir):
     got = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert {"doc_id", "piece", "sequence_id", "offset"} <= set(got.columns) and got.count() > 100
+
+
+def test_redaction_learns_from_every_text(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(corpus_pipeline.pii, "saved", lambda df: kept.append(sum(r.weight for r in df.collect())) or df)
+    corpus_pipeline.redact_personal_data(spark, spark.range(30_000).selectExpr("concat('page ', id) AS text"), "")
+    assert kept == [30_000]
