@@ -7,6 +7,7 @@ fractions (0.12 = 12 %).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,12 +125,13 @@ def sliceable_lines(lines: DataFrame, customers: DataFrame, segments: DataFrame
     if segments is not None:
         people = people.join(segments.select("customer_id", "customer_segment", "churn_status"), "customer_id", "left")
     returned = returns.select("order_id").distinct().withColumn("returned", F.lit(True))
-    return (lines.join(people, "customer_id").join(returned, "order_id", "left")
+    # Lines lie by order already, and sums of customers follow.
+    return (lines.join(returned, "order_id", "left").join(people, "customer_id")
             .withColumn("order_month", F.date_format("order_month", "yyyy-MM")))
 
 
 def _order_sums(lines: DataFrame, keys: list[str], valid_statuses=VALID_STATUSES) -> DataFrame:
-    """One row per order and `keys`, with sums of its lines, `valid` and `returned`."""
+    """One row per order and `keys`, with sums of its lines, and whether it counts as an order, a valid one and a returned one."""
     is_valid = F.col("order_status").isin(*valid_statuses)
     sums = {"gross_revenue": exact(F.col("gross_line_amount")), "net_line_revenue": exact(F.col("net_line_amount")),
             "gross_profit": exact(F.col("gross_profit")), "sales_line_revenue": F.when(is_valid, exact(F.col("net_line_amount"))),
@@ -137,24 +139,25 @@ def _order_sums(lines: DataFrame, keys: list[str], valid_statuses=VALID_STATUSES
             "discounts": F.when(is_valid, cents(F.col("discount"))), "valid_lines": is_valid.cast("int")}
     return lines.groupBy(*keys, "customer_id", "order_id").agg(
         *[F.sum(value).alias(name) for name, value in sums.items()],
-        F.max(is_valid.cast("int")).alias("valid"), F.count("returned").alias("returned"))
+        F.lit(1).alias("all_orders"), F.max(is_valid.cast("int")).alias("orders"), (F.count("returned") > 0).cast("int").alias("returned_orders"))
 
 
-_ADDED = ["gross_revenue", "net_line_revenue", "gross_profit", "sales_line_revenue", "sales_line_units", "sales_line_discount", "discounts", "valid_lines"]
+_ADDED = ["gross_revenue", "net_line_revenue", "gross_profit", "sales_line_revenue", "sales_line_units", "sales_line_discount", "discounts", "valid_lines",
+          "all_orders", "orders", "returned_orders"]
 
 
-def _totals(orders: DataFrame, keys: list[str]) -> DataFrame:
-    """Report measures per `keys` from the rows of `_order_sums`.
+def _added(rows: DataFrame, *keys: str) -> DataFrame:
+    """Everything that can be added up, per `keys`."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _ADDED])
 
-    Orders are summed per customer, then per key, so nothing distinct has to be counted and an
-    account with very many orders is one row in the last step.
+
+def _totals(buyers: DataFrame, keys: list[str]) -> DataFrame:
+    """Report measures per `keys` from one row per customer and `keys`.
+
+    So nothing distinct has to be counted, and an account with very many orders is one row here.
     """
-    add_up = [F.sum(c).alias(c) for c in _ADDED]
-    buyers = orders.groupBy(*keys, "customer_id").agg(
-        *add_up, F.count(F.lit(1)).alias("all_orders"), F.sum("valid").alias("orders"),
-        F.count_if(F.col("returned") > 0).alias("returned_orders"))
     total = buyers.groupBy(*keys).agg(
-        *add_up, *[F.sum(c).alias(c) for c in ("all_orders", "orders", "returned_orders")],
+        *[F.sum(c).alias(c) for c in _ADDED],
         F.count_if(F.col("orders") > 0).alias("customers"), F.count_if(F.col("orders") > 1).alias("repeat_customers"))
     number = lambda c, kind="double": F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
     return total.select(
@@ -168,30 +171,26 @@ def _totals(orders: DataFrame, keys: list[str]) -> DataFrame:
 
 def measures_by(lines: DataFrame, *keys: str, valid_statuses=VALID_STATUSES) -> DataFrame:
     """Report measures for every combination of `keys` among `sliceable_lines`, which may be filtered before."""
-    return _totals(_order_sums(lines, list(keys), valid_statuses), list(keys))
+    return _totals(_added(_order_sums(lines, list(keys), valid_statuses), *keys, "customer_id"), list(keys))
 
 
 def measures_by_slicer(lines: DataFrame, valid_statuses=VALID_STATUSES) -> DataFrame:
     """`measures_by` for every value of every slicer, one after the other: (slicer, slicer_value, ...).
 
-    Lines are summed before they are sliced: once per order for slicers that hold for a whole order, and
-    once per order and product group for the others.
+    Rows are copied for each slicer only after they are summed as far as it allows: to customers for what
+    describes these, to orders for what describes an order. Only products need the lines themselves.
     """
-    product = ["category", "sub_category", "brand"]
-    whole = [s for s in SLICERS if s not in product]
-    groups = _order_sums(lines, SLICERS, valid_statuses)
+    person, product = ["country", "state", "city", "customer_segment", "churn_status"], ["category", "sub_category", "brand"]
+    order = [s for s in SLICERS if s not in person + product]
 
-    def sliced(rows: DataFrame, slicers: list[str], *ids: str) -> DataFrame:
+    def sliced(rows: DataFrame, slicers: list[str]) -> DataFrame:
         pairs = F.array(*[F.struct(F.lit(s).alias("slicer"), F.col(s).alias("slicer_value")) for s in slicers])
-        return rows.select(*ids, *_ADDED, "valid", "returned", F.inline(pairs))
-
-    def per_order(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys, "customer_id", "order_id").agg(
-            *[F.sum(c).alias(c) for c in _ADDED], F.max("valid").alias("valid"), F.max("returned").alias("returned"))
+        return rows.select("*", F.inline(pairs))
 
-    ids = ["customer_id", "order_id"]
-    by_product = per_order(sliced(groups, product, *ids), "slicer", "slicer_value")
-    return _totals(sliced(per_order(groups, *whole), whole, *ids).unionByName(by_product), ["slicer", "slicer_value"])
+    keys = ["slicer", "slicer_value"]
+    orders = _order_sums(lines, person + order, valid_statuses)
+    buyers = [sliced(_added(orders, *person, "customer_id"), person), sliced(orders, order), _order_sums(sliced(lines, product), keys, valid_statuses)]
+    return _totals(reduce(DataFrame.unionByName, [_added(rows, *keys, "customer_id") for rows in buyers]), keys)
 
 
 def product_revenue_rank(products: DataFrame, lines: DataFrame) -> DataFrame:
