@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.sources.scratch import saved
@@ -39,6 +39,7 @@ _NAMED = r"""(?i)(?:token|secret|password|passwd|api[_-]?key)["']?\s?[=:]\s?["']
 _ACCESS_KEY = r"^AKIA[0-9A-Z]{16}$"
 _CONTEXT = 24  # characters before a candidate that are looked at
 _GROUP = 500  # matches whose places are found together
+_BINS = 32  # parts into which the values of a feature are cut at most, for trees to split between them
 
 _SPAN = "struct<start:int,end:int,value:string,before:string>"
 
@@ -138,16 +139,28 @@ class Judge:
         return 1 / (1 + F.exp(-2 * total))
 
 
-def _read_trees(description: str) -> list[tuple[float, tuple | float]]:
-    """Trees from the description that Spark gives of a boosted model."""
+def _splits(rows: DataFrame) -> list[tuple[int, float]]:
+    """(feature, place) of all places where trees may split: between any two values of a feature, or where `_BINS` about equal parts of all `rows` end."""
+    values = rows.select("weight", F.posexplode("x").alias("feature", "value")).groupBy("feature", "value").agg(F.sum("weight").alias("n"))
+    each = Window.partitionBy("feature")
+    upto, following = F.sum("n").over(each.orderBy("value")), F.lead("value").over(each.orderBy("value"))
+    part = lambda n: F.floor(n * _BINS / F.sum("n").over(each))
+    placed = values.select("feature", ((F.col("value") + following) / 2).alias("place"), (F.count(F.lit(1)).over(each) <= _BINS).alias("few"),
+                           (part(upto) > part(upto - F.col("n"))).alias("ends_part"))
+    return sorted((r.feature, r.place) for r in placed.where("(few or ends_part) and place is not null").collect())
+
+
+def _read_trees(description: str, splits: list[tuple[int, float]]) -> list[tuple[float, tuple | float]]:
+    """Trees from the description that Spark gives of a boosted model, whose features tell for each of `splits` whether a value lies above it."""
     def node(lines: Iterator[str]) -> tuple | float:
         line = next(lines)
         if line.startswith("Predict"):
             return float(line.split(":")[1])
-        feature, split = re.match(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-        low = node(lines)
+        split, above = re.match(r"If \(feature (\d+) in \{([01])\.0\}\)", line).groups()
+        first = node(lines)
         next(lines)  # the matching Else
-        return int(feature), float(split), low, node(lines)
+        second = node(lines)
+        return *splits[int(split)], *((second, first) if above == "1" else (first, second))
 
     lines = iter([line.strip() for line in description.splitlines()[1:] if line.strip()])
     return [(float(line.split("weight ")[1].rstrip("):")), node(lines)) for line in lines]
@@ -180,9 +193,13 @@ def fit(docs: DataFrame, text_col: str = "text", precision: float = PRECISION) -
     fitted = rows.where("fits")
     if len(fitted.select("label").distinct().take(2)) < 2:
         return Judge([], {})
+    # For numbers, Spark would choose the places to split from some 10,000 rows; yes-or-no features leave it nothing to choose.
+    splits = _splits(fitted) or [(0, float("inf"))]
+    above = array_to_vector(F.array(*[(F.col("x")[feature] > value).cast("double") for feature, value in splits]))
+    yes_or_no = {"ml_attr": {"attrs": {"binary": [{"idx": i} for i in range(len(splits))]}, "num_attrs": len(splits)}}
     model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7, weightCol="weight").fit(
-        fitted.select("label", "weight", array_to_vector("x").alias("features")))
-    judge = Judge(_read_trees(model.toDebugString), {})
+        fitted.select("label", "weight", above.alias("features")).withMetadata("features", yes_or_no))
+    judge = Judge(_read_trees(model.toDebugString, splits), {})
     steps = (rows.where("not fits").groupBy("kind", F.floor(judge.score(F.col("x")) * 100).alias("percent"))
              .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect())
     for kind in GENERATORS:

@@ -103,3 +103,13 @@ def test_every_text_is_learned_from(spark, monkeypatch):
     monkeypatch.setattr(pii, "saved", lambda df: kept.append(sum(r.weight for r in df.collect())) or df)
     pii.fit(spark.range(30_000).selectExpr("concat('page ', id) AS text"))
     assert kept == [30_000]
+
+
+def test_a_form_found_in_one_row_of_many_is_learned(spark, monkeypatch):
+    # One form of candidates is right, however often it occurs; 40,000 others are wrong.
+    forms = spark.range(40_001).selectExpr(
+        "'secret' AS kind", "double(id = 40000) AS label", "array(double(id % 211), double(id = 40000), double(id)) AS x", "if(id = 40000, 1000D, 1D) AS weight")
+    monkeypatch.setattr(pii, "saved", lambda df: forms.selectExpr("*", "explode(array(true, false)) AS fits"))
+    judge = pii.fit(spark.createDataFrame([(1, "", None, None)], SCHEMA))
+    chosen = forms.where(judge.score(forms.x) >= judge.thresholds["secret"])
+    assert [r.label for r in chosen.collect()] == [1.0]
