@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from basketry.operators import kpi
-from basketry.operators.cleaning import keep_first
+from basketry.operators.cleaning import keep_first, orders_of_known_customers
 
 
 def _plan(df) -> str:
@@ -27,3 +27,11 @@ def test_first_month_comes_with_the_months(spark):
     assert {(r.customer_id, r.cohort_month.month, r.order_month.month) for r in months.collect()} == {
         ("0", 1, 1), ("0", 1, 3), ("0", 1, 5), ("1", 2, 2), ("1", 2, 4), ("1", 2, 6)}
     assert "Join" not in _plan(kpi.customer_months(orders))
+
+
+def test_orders_pass_the_known_customers_unsorted(spark):
+    orders = spark.range(8).selectExpr("id AS order_id", "if(id = 7, null, if(id < 5, 'shared', string(id))) AS customer_id")
+    known = orders_of_known_customers(orders, spark.createDataFrame([("shared",), ("shared",), ("5",), (None,)], "customer_id string"))
+    assert sorted(r.order_id for r in known.collect()) == [0, 1, 2, 3, 4, 5]
+    plan = _plan(orders_of_known_customers(orders, orders))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
