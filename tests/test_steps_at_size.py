@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from basketry.operators import kpi
 from basketry.operators.cleaning import keep_first, orders_of_known_customers
+from basketry.plans.shop import Shop
+from basketry.sources.extracts import RAW_SCHEMAS
 
 
 def _plan(df) -> str:
@@ -35,3 +39,13 @@ def test_orders_pass_the_known_customers_unsorted(spark):
     assert sorted(r.order_id for r in known.collect()) == [0, 1, 2, 3, 4, 5]
     plan = _plan(orders_of_known_customers(orders, orders))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def _empty_shop(spark):
+    return Shop(spark, {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()})
+
+
+def test_orders_and_lines_are_spread_over_all_parts(spark):
+    plan = _plan(_empty_shop(spark).orders)
+    for key in ("order_item_id", "order_id"):
+        assert re.search(rf"hashpartitioning\({key}#\d+, 8\), REPARTITION_BY_NUM", plan)
