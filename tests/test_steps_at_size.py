@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from basketry.operators import kpi
+from basketry.operators import kpi, products
 from basketry.operators.cleaning import keep_first, orders_of_known_customers
 from basketry.plans.shop import Shop
 from basketry.sources.extracts import RAW_SCHEMAS
@@ -49,3 +49,12 @@ def test_orders_and_lines_are_spread_over_all_parts(spark):
     plan = _plan(_empty_shop(spark).orders)
     for key in ("order_item_id", "order_id"):
         assert re.search(rf"hashpartitioning\({key}#\d+, 8\), REPARTITION_BY_NUM", plan)
+
+
+def test_categories_of_orders_are_found_once_for_return_reasons(spark):
+    lines = spark.createDataFrame([("O1", "Toys", "Completed"), ("O1", "Toys", "Completed"), ("O2", "Toys", "Cancelled"), ("O2", None, "Cancelled")],
+                                  "order_id string, category string, order_status string")
+    returns = spark.createDataFrame([("R1", "O1", "Late"), ("R2", "O1", "Late"), ("R3", "O2", "Late")], "return_id string, order_id string, return_reason string")
+    found = products.return_reasons(returns, lines)
+    assert {tuple(r) for r in found.collect()} == {("Late", "Toys", 3, 2, 1.0, 1.0), ("Late", None, 1, 1, 1.0, None)}
+    assert "Join" not in _plan(found)
