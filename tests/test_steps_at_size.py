@@ -58,3 +58,8 @@ def test_categories_of_orders_are_found_once_for_return_reasons(spark):
     found = products.return_reasons(returns, lines)
     assert {tuple(r) for r in found.collect()} == {("Late", "Toys", 3, 2, 1.0, 1.0), ("Late", None, 1, 1, 1.0, None)}
     assert "Join" not in _plan(found)
+
+
+def test_discounts_are_put_in_buckets_after_the_joins(spark):
+    plan = _plan(products.discount_analysis(_empty_shop(spark).valid_lines))
+    assert not re.search("Filter .*discount", plan)
