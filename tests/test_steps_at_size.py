@@ -6,6 +6,7 @@ import re
 
 from basketry.operators import kpi, products
 from basketry.operators.cleaning import keep_first, orders_of_known_customers
+from basketry.plans import jobs
 from basketry.plans.shop import Shop
 from basketry.sources.extracts import RAW_SCHEMAS
 
@@ -63,3 +64,15 @@ def test_categories_of_orders_are_found_once_for_return_reasons(spark):
 def test_discounts_are_put_in_buckets_after_the_joins(spark):
     plan = _plan(products.discount_analysis(_empty_shop(spark).valid_lines))
     assert not re.search("Filter .*discount", plan)
+
+
+def test_a_table_is_computed_once_to_be_sorted(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    written = jobs._write_read(spark, spark.range(100).mapInPandas(counted, "id long"), str(tmp_path / "sorted"), ["id"])
+    assert written.count() == 100 and seen.value == 100
