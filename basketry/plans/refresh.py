@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.config import PRIMARY_KEYS, TABLE_ORDER
+from basketry.plans.jobs import write_clean_tables
 from basketry.plans.shop import Shop
-from basketry.sources.scratch import path_exists, saved
+from basketry.sources.scratch import path_exists, shared_folder
 
 MONTH = "order_month"
 _CHANGES = "table_name string, key_value string, change string, changed_columns array<string>, old_month date, new_month date"
@@ -61,6 +62,29 @@ def _rewrite(df: DataFrame, path: str, changes: DataFrame) -> None:
         rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
 
 
+def _stored_by_month(shop: Shop, work: str) -> dict[str, DataFrame]:
+    """The clean tables of `shop` with the month of their order, as files in `work`.
+
+    The months of three tables come from the clean orders, so tables are stored first rather than cleaned again for each use.
+    """
+    tables = by_month(write_clean_tables(shop.spark, shop.raw, f"{work}/clean", sort=False) if shop.raw else shop.clean_tables())
+    for name in ("orders", "order_items", "returns"):
+        tables[name].write.parquet(f"{work}/by_month/{name}")
+        tables[name] = shop.spark.read.parquet(f"{work}/by_month/{name}")
+    return tables
+
+
+def _load(spark: SparkSession, new: dict[str, DataFrame], out: str, listed: str) -> None:
+    """List in `listed` what differs between the tables in `out` and `new`, unless that was finished before, and write these months anew."""
+    if not _finished(spark, listed):
+        old = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in new.items() if path_exists(spark, f"{out}/{name}")}
+        parts = [table_changes(name, old.get(name), new[name]) for name in TABLE_ORDER]
+        reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(listed)
+    changes = spark.read.schema(_CHANGES).parquet(listed)
+    for name in TABLE_ORDER:
+        _rewrite(new[name], f"{out}/{name}", changes.where(F.col("table_name") == name))
+
+
 def refresh_clean_tables(shop: Shop, out: str, load: str) -> DataFrame:
     """Bring the clean tables in `out` up to date with all extracts of `shop`; returns what the load named `load` changed.
 
@@ -69,15 +93,8 @@ def refresh_clean_tables(shop: Shop, out: str, load: str) -> DataFrame:
     """
     spark, listed, done = shop.spark, f"{out}/loads/{load}/changes", f"{out}/loads/{load}/done"
     if not _finished(spark, done):
-        new = by_month(shop.clean_tables())
-        new = {name: saved(new[name]) for name in TABLE_ORDER}
-        if not _finished(spark, listed):
-            old = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in new.items() if path_exists(spark, f"{out}/{name}")}
-            parts = [table_changes(name, old.get(name), df) for name, df in new.items()]
-            reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(listed)
-        changes = spark.read.schema(_CHANGES).parquet(listed)
-        for name, df in new.items():
-            _rewrite(df, f"{out}/{name}", changes.where(F.col("table_name") == name))
+        with shared_folder(spark) as work:
+            _load(spark, _stored_by_month(shop, work), out, listed)
         spark.range(0).write.mode("overwrite").parquet(done)
     return spark.read.schema(_CHANGES).parquet(listed).where(
         (F.col("change") != "update") | (F.size("changed_columns") > 0)).drop("old_month", "new_month")

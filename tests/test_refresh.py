@@ -79,3 +79,10 @@ def test_reports_read_only_their_months(spark, tmp_path):
     refresh.refresh_clean_tables(first(spark), str(tmp_path), "a")
     march = spark.read.parquet(f"{tmp_path}/order_items").where("order_month = date'2025-03-01'")
     assert "PartitionFilters: [isnotnull(order_month" in march._jdf.queryExecution().toString() and march.count() == 1
+
+
+def test_months_come_from_stored_tables(spark, tmp_path, monkeypatch):
+    plans, by_month = [], refresh.by_month
+    monkeypatch.setattr(refresh, "by_month", lambda tables: plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in tables.values()) or by_month(tables))
+    refresh.refresh_clean_tables(first(spark), str(tmp_path), "a")
+    assert len(plans) == 5 and not any("Join" in plan or "Window" in plan for plan in plans)
