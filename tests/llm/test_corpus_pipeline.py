@@ -32,3 +32,14 @@ def test_redaction_learns_from_every_text(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.pii, "saved", lambda df: kept.append(sum(r.weight for r in df.collect())) or df)
     corpus_pipeline.redact_personal_data(spark, spark.range(30_000).selectExpr("concat('page ', id) AS text"), "")
     assert kept == [30_000]
+
+
+def test_redaction_learns_a_form_found_in_one_row_of_many(spark, monkeypatch):
+    judges, pii = [], corpus_pipeline.pii
+    forms = spark.range(40_001).selectExpr(
+        "'secret' AS kind", "double(id = 40000) AS label", "array(double(id % 211), double(id = 40000), double(id)) AS x", "if(id = 40000, 1000D, 1D) AS weight")
+    monkeypatch.setattr(pii, "saved", lambda df: forms.selectExpr("*", "explode(array(true, false)) AS fits"))
+    monkeypatch.setattr(pii, "redact", lambda docs, judge: judges.append(judge) or docs)
+    corpus_pipeline.redact_personal_data(spark, spark.createDataFrame([("",)], "text string"), "")
+    chosen = forms.where(judges[0].score(forms.x) >= judges[0].thresholds["secret"])
+    assert [r.label for r in chosen.collect()] == [1.0]
